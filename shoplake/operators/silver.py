@@ -72,7 +72,7 @@ def newest_order_versions(bronze: DataFrame) -> DataFrame:
         [parse_timestamp("updated_at").desc_nulls_last(), F.col("kafka_timestamp").desc_nulls_last()])
 
 
-def clean_orders(bronze: DataFrame) -> DataFrame:
+def clean_orders(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Silver orders: the newest version of each order, if it is valid.
 
     An invalid newest version (no user, or a total that is not positive) removes the
@@ -85,7 +85,7 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
         out = out.withColumn(c, parse_timestamp(c))
     out = (out.withColumn("status", normalize_text("status"))
               .withColumn("date_partition", F.to_date("created_at")))
-    return out.select(*SILVER_ORDER_COLUMNS)
+    return out.select(*SILVER_ORDER_COLUMNS, *(["raw_json"] if keep_raw else []))
 
 
 def clean_users(extract: DataFrame, ingested_at: Column | None = None) -> DataFrame:

@@ -69,8 +69,11 @@ def stage_users(bronze_users: DataFrame) -> DataFrame:
                     F.col("updated_at").cast("timestamp").alias("updated_at")))
 
 
-def stage_products(bronze_products: DataFrame) -> DataFrame:
-    """Priced products; name renamed, category and subcategory normalised."""
+def stage_products(bronze_products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Priced products; name renamed, category and subcategory normalised.
+
+    `keep` names extra input columns to carry through, such as the snapshot time.
+    """
     return (bronze_products
             .where(F.col("product_id").isNotNull() & (F.col("price") > 0))
             .select("product_id", "sku", F.col("name").alias("product_name"),
@@ -84,7 +87,7 @@ def stage_products(bronze_products: DataFrame) -> DataFrame:
                     F.col("rating").cast("decimal(3,1)").alias("rating"),
                     "review_count", "is_active",
                     F.col("created_at").cast("timestamp").alias("created_at"),
-                    F.col("updated_at").cast("timestamp").alias("updated_at")))
+                    F.col("updated_at").cast("timestamp").alias("updated_at"), *keep))
 
 
 # Readers of the staged tables from the raw inputs ------------------------------------
