@@ -33,13 +33,13 @@ def _ts(run_ts) -> Column:
     return F.lit(run_timestamp(run_ts)).cast("timestamp")
 
 
-def order_fulfillment(staged: DataFrame) -> DataFrame:
+def order_fulfillment(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per staged order row with a completed flag and days to delivery."""
     return staged.select(
         "order_id", "user_id", "status", "order_date", "total_amt", "payment_method",
         "item_count", "created_at",
         F.coalesce(completed("status"), F.lit(False)).alias("is_completed"),
-        elapsed_days_exact("created_at", "delivered_at").alias("fulfillment_days"))
+        elapsed_days_exact("created_at", "delivered_at").alias("fulfillment_days"), *keep)
 
 
 def daily_revenue_all_orders(facts: DataFrame, run_ts=None) -> DataFrame:

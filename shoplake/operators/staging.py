@@ -20,7 +20,7 @@ from shoplake.sources.raw import (
 )
 
 
-def stage_clickstream(bronze: DataFrame) -> DataFrame:
+def stage_clickstream(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clicks with id, session and a parsable time; type, page and device normalised."""
     return (bronze
             .withColumn("event_ts", parse_timestamp("timestamp"))
@@ -32,11 +32,14 @@ def stage_clickstream(bronze: DataFrame) -> DataFrame:
                     normalize_text("page_type").alias("page_type"),
                     "url", "referrer",
                     normalize_text("device").alias("device"),
-                    "browser", "os", "event_ts"))
+                    "browser", "os", "event_ts", *keep))
 
 
-def stage_orders(bronze: DataFrame) -> DataFrame:
-    """Orders with ids and a positive total; every version kept, money as decimal."""
+def stage_orders(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with ids and a positive total; every version kept, money as decimal.
+
+    `keep` names extra bronze columns to carry through, such as the broker time.
+    """
     return (bronze
             .where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
                    & (F.col("total_amt") > 0))
@@ -52,7 +55,7 @@ def stage_orders(bronze: DataFrame) -> DataFrame:
                     parse_timestamp("created_at").alias("created_at"),
                     parse_timestamp("updated_at").alias("updated_at"),
                     parse_timestamp("shipped_at").alias("shipped_at"),
-                    parse_timestamp("delivered_at").alias("delivered_at"))
+                    parse_timestamp("delivered_at").alias("delivered_at"), *keep)
             .withColumn("order_date", F.to_date("created_at")))
 
 
