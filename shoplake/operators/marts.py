@@ -54,7 +54,7 @@ def daily_revenue_all_orders(facts: DataFrame, run_ts=None) -> DataFrame:
     return agg.select(
         "order_date", "order_count",
         F.col("_gross").cast("decimal(15,2)").alias("gross_revenue"),
-        round_quotient("_cents", "_n", 2, 12).cast("decimal(10,2)").alias("avg_order_value"),
+        round_quotient("_cents", F.col("_n") * 100, 2, 12).cast("decimal(10,2)").alias("avg_order_value"),
         "unique_customers",
         F.coalesce(F.col("_cancelled"), F.lit(0)).cast("decimal(15,2)").alias("cancelled_revenue"),
         _ts(run_ts).alias("updated_at"))
@@ -134,7 +134,7 @@ def customer_dimension(users: DataFrame, facts: DataFrame, sessions: DataFrame,
         F.col("created_at").alias("customer_since"),
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         value.cast("decimal(15,2)").alias("lifetime_value"),
-        F.coalesce(round_quotient("_cents", "_n", 2, 10), F.lit(0).cast("decimal(10,2)")).alias("avg_order_value"),
+        F.coalesce(round_quotient("_cents", F.col("_n") * 100, 2, 10), F.lit(0).cast("decimal(10,2)")).alias("avg_order_value"),
         "first_order_at", "last_order_at",
         F.coalesce("total_sessions", F.lit(0)).cast("bigint").alias("total_sessions"),
         round_quotient("_micros", F.col("_nsess") * _MICROS_PER_MIN, 2, 8).alias("avg_session_min"),
