@@ -253,3 +253,13 @@ def negative_revenue_days_job(spark, raw_dir):
 
 def lookback_cutoff_job(spark, raw_dir, days=LOOKBACK_DAYS):
     return lookback_cutoff(daily_revenue_all_orders_job(spark, raw_dir), "order_date", days)
+
+
+def date_dimension_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The calendar over the months that the staged orders span."""
+    bounds = staged_orders(spark, raw_dir).agg(F.min("order_date"), F.max("order_date")).first()
+    if bounds[0] is None:
+        return calendar(spark, CUTOFF_FLOOR, CUTOFF_FLOOR).limit(0)
+    start = bounds[0].replace(day=1)
+    end = (bounds[1].replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+    return calendar(spark, start, end)

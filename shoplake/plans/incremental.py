@@ -170,3 +170,62 @@ def replay_nightly_revenue_job(spark: SparkSession, raw_dir: str, first_night=FI
                                last_night=LAST_NIGHT) -> DataFrame:
     from shoplake.sources.raw import read_raw
     return replay_nightly_revenue(spark, read_raw(spark, raw_dir, "order_feed"), first_night, last_night)
+
+
+def replay_nightly_funnel(spark: SparkSession, click_feed: DataFrame, first_night, last_night,
+                          lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """The funnel mart after nightly incremental runs, against the full result.
+
+    Each run forms sessions from the clicks it sees.  A session's state as of a run is
+    the running aggregate of its events by the run that first sees them, one row per
+    session and run in which it changed; a date's row is built from the states valid
+    at the last run that recomputed that date.  One plan, whatever the number of runs.
+    """
+    from shoplake.operators.marts import conversion_funnel_pct
+    from shoplake.operators.sessions import STAGED_SESSION_GRAIN, session_events
+    from shoplake.operators.staging import stage_clickstream
+    from shoplake.sources.raw import decode_clicks
+    first = _dt.datetime.combine(_dt.date.fromisoformat(str(first_night)), _dt.time())
+    nights = (_dt.date.fromisoformat(str(last_night)) - first.date()).days + 1
+    key = list(STAGED_SESSION_GRAIN)
+    rows = stage_clickstream(decode_clicks(click_feed), keep=("kafka_timestamp",))
+    rows = rows.withColumn("_run", _first_run("kafka_timestamp", first, nights))
+    seen = rows.where(F.col("_run").isNotNull())
+    parts = (seen.groupBy(*key, "_run")
+             .agg(F.min("event_ts").alias("_min"), F.max("event_ts").alias("_max"),
+                  F.count(F.lit(1)).alias("_n"),
+                  F.count_if(F.col("event_type") == "add_to_cart").alias("_cart"),
+                  F.count_if(F.col("event_type") == "purchase").alias("_buy")))
+    by_key = Window.partitionBy(*key).orderBy("_run")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = parts.select(
+        *key, "_run",
+        F.min("_min").over(upto).alias("session_start"), F.max("_max").over(upto).alias("session_end"),
+        F.sum("_n").over(upto).alias("event_count"),
+        F.sum("_cart").over(upto).alias("add_to_cart_events"),
+        F.sum("_buy").over(upto).alias("purchase_events"),
+        F.lead("_run").over(by_key).alias("_next"))
+    states = (states.withColumn("session_date", F.to_date("session_start"))
+              .withColumn("converted", F.col("purchase_events") > 0))
+    per_date, _ = _run_of_each_date(states, "session_date", nights, lookback)
+    chosen = (states.join(per_date, "session_date")
+              .where((F.col("_run") <= F.col("_run_for_date"))
+                     & (F.col("_next").isNull() | (F.col("_next") > F.col("_run_for_date")))))
+    mart = conversion_funnel_pct(chosen).drop("updated_at")
+    mart = mart.join(per_date, "session_date", "left").withColumn(
+        "updated_at", F.lit(first).cast("timestamp") + F.make_interval(days=F.col("_run_for_date") - 1)
+    ).drop("_run_for_date")
+    full = conversion_funnel_pct(session_events(rows)).select(
+        "session_date", F.col("total_sessions").alias("full_total_sessions"),
+        F.col("sessions_with_cart").alias("_full_cart"), F.col("converted_sessions").alias("_full_conv"))
+    out = mart.join(full, "session_date", "left")
+    missed = ~(F.col("total_sessions").eqNullSafe(F.col("full_total_sessions"))
+               & F.col("sessions_with_cart").eqNullSafe(F.col("_full_cart"))
+               & F.col("converted_sessions").eqNullSafe(F.col("_full_conv")))
+    return out.withColumn("missed", missed).drop("_full_cart", "_full_conv")
+
+
+def replay_nightly_funnel_job(spark: SparkSession, raw_dir: str, first_night=FIRST_NIGHT,
+                              last_night=LAST_NIGHT) -> DataFrame:
+    from shoplake.sources.raw import read_raw
+    return replay_nightly_funnel(spark, read_raw(spark, raw_dir, "click_feed"), first_night, last_night)

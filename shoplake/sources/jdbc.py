@@ -75,3 +75,20 @@ def export_jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str],
         raise
     finally:
         conn.close()
+
+
+def ingest_jdbc_snapshot(spark: SparkSession, url: str, tables: Sequence[str], bronze_root: str,
+                         run_ts=None, partition_columns: dict | None = None,
+                         where: dict | None = None) -> dict[str, DataFrame]:
+    """Extract each operational table in full into `<bronze_root>/<table>`, replacing it.
+
+    Tables with an entry in `partition_columns` are read in parallel key ranges;
+    predicates in `where` run in the database.
+    """
+    from shoplake.plans.serving import extract_snapshot
+    out = {}
+    for table in tables:
+        col = (partition_columns or {}).get(table)
+        src = scan_jdbc(spark, url, table, (where or {}).get(table), partition_column=col)
+        out[table] = extract_snapshot(src, f"{bronze_root}/{table}", run_ts)
+    return out

@@ -54,3 +54,15 @@ def test_product_bands(spark):
     got = {r["product_id"]: (r["stock_status"], r["rating_band"]) for r in product_dimension(df).collect()}
     assert got == {1: ("low_stock", "excellent"), 2: ("out_of_stock", "good"), 3: ("low_stock", "average"),
                    4: ("in_stock", "poor"), 5: ("in_stock", "poor")}
+
+
+def test_calendar_parts(spark):
+    import datetime as dt
+    from shoplake.operators.marts import calendar
+    rows = {r["date_day"]: r for r in calendar(spark, "2023-01-01", "2024-12-31").collect()}
+    assert len(rows) == 731
+    jan1 = rows[dt.date(2023, 1, 1)]
+    assert jan1["day_of_week"] == 0 and jan1["week_of_year"] == 52 and jan1["is_weekend"]
+    assert jan1["day_name"] == "Sunday   " and jan1["month_name"] == "January  "
+    assert rows[dt.date(2024, 2, 29)]["month_end"] == dt.date(2024, 2, 29)
+    assert rows[dt.date(2023, 5, 3)]["year_quarter"] == "2023-Q2"
