@@ -113,7 +113,9 @@ def silver_users_from_extracts(records: DataFrame) -> DataFrame:
     that row, that is the last extract before the user's next row (or the last extract
     of all).  This computes that result directly, without replaying the runs.
     """
-    rows = records.dropDuplicates(["user_id", "extracted_at"]).where(F.col("user_id").isNotNull())
+    # One shuffle by user serves both the de-duplication and the per-user windows.
+    rows = (records.where(F.col("user_id").isNotNull()).repartition("user_id")
+            .dropDuplicates(["user_id", "extracted_at"]))
     by_user = Window.partitionBy("user_id").orderBy("extracted_at")
     rows = rows.withColumn("_next", F.lead("extracted_at").over(by_user))
     usable = latest_per_key(rows.where(F.col("email").isNotNull()), ["user_id"],
