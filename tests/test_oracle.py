@@ -31,6 +31,9 @@ def _same(a, b):
       "avg_order_value", "unique_customers"]),
     (marts.daily_revenue_all_orders_job, "daily_revenue_all_orders.sql",
      ["order_date", "order_count", "gross_revenue", "avg_order_value", "unique_customers", "cancelled_revenue"]),
+    (marts.conversion_funnel_pct_job, "conversion_funnel_pct.sql",
+     ["session_date", "total_sessions", "sessions_with_cart", "converted_sessions", "avg_session_min",
+      "avg_events_per_session", "cart_rate_pct", "conversion_rate_pct"]),
 ])
 def test_revenue_matches_sql(spark, sf01, query, sql_file, cols):
     sql = open(os.path.join(SQL_DIR, sql_file)).read()
