@@ -42,3 +42,11 @@ def test_revenue_matches_sql(spark, sf01, query, sql_file, cols):
     assert set(got) == set(expect)
     for k, row in got.items():
         assert all(_same(a, b) for a, b in zip(row, expect[k])), (k, row, expect[k])
+
+
+def test_orphan_orders_match_sql(spark, sf01):
+    from collections import Counter
+    sql = open(os.path.join(SQL_DIR, "orphan_orders.sql")).read()
+    expect = Counter(tuple(r) for r in _duck(sf01, sql))
+    got = Counter(tuple(r) for r in marts.orphan_orders_job(spark, sf01).collect())
+    assert got == expect
