@@ -65,3 +65,20 @@ def test_scd2_closed_form_equals_monthly_steps(spark):
     assert got[(2, 1)] == (d(2024, 1, 6), d(2024, 3, 31, 3))
     assert got[(2, 2)] == (d(2024, 1, 6), None)
     assert got[(3, 1)] == (d(2024, 1, 7), d(2024, 4, 30, 3))
+
+
+def test_silver_users_one_pass_equals_extract_by_extract(spark, sf01):
+    from shoplake.operators.silver import clean_users, silver_users_from_extracts
+    from shoplake.sources.raw import read_raw, user_table_as_of
+    records = read_raw(spark, sf01, "user_records")
+    runs = [r[0] for r in records.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    table = None
+    for run in runs:
+        cleaned = clean_users(user_table_as_of(records, run), F.lit(run).cast("timestamp"))
+        table = upsert_by_key(table, cleaned, ["user_id"])
+        table = spark.createDataFrame(table.collect(), table.schema)
+    rerun = upsert_by_key(table, clean_users(user_table_as_of(records, runs[-1]),
+                                             F.lit(runs[-1]).cast("timestamp")), ["user_id"])
+    one_pass = silver_users_from_extracts(records)
+    cols = one_pass.columns
+    assert sorted(one_pass.collect()) == sorted(table.select(*cols).collect()) == sorted(rerun.select(*cols).collect())
