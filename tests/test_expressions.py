@@ -66,3 +66,11 @@ def test_calendar_parts(spark):
     assert jan1["day_name"] == "Sunday   " and jan1["month_name"] == "January  "
     assert rows[dt.date(2024, 2, 29)]["month_end"] == dt.date(2024, 2, 29)
     assert rows[dt.date(2023, 5, 3)]["year_quarter"] == "2023-Q2"
+
+
+def test_search_terms_normalise_unicode_space_and_case(spark):
+    from shoplake.operators.commerce import normalize_search
+    # Search terms made up for the test.
+    df = spark.createDataFrame([("  Größe  TEA\t\tžluté ",), ("größe tea žluté",), ("　",)], "q string")
+    got = [r[0] for r in df.select(normalize_search(F.col("q"))).collect()]
+    assert got == ["größe tea žluté", "größe tea žluté", ""]
