@@ -227,12 +227,13 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each class, the one with the smallest doc_id."""
-    classes = near_copy_classes(spark, docs)
-    kept = classes.groupBy("class_id").agg(F.min("_key").alias("_key")).select(
-        F.col("_key.doc_id").alias("_id"), F.col("_key.text").alias("_hash"))
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(kept, same, "left_semi").dropDuplicates()
+    """`docs` with one document of each class: the one with the smallest doc_id, once."""
+    kept = near_copy_classes(spark, docs).groupBy("class_id").agg(F.min("_key").alias("_key"))
+    keys = lambda doc_id, text: [F.coalesce(doc_id, F.lit(0)).alias("_id"), doc_id.isNull().alias("_null"), text.alias("_hash")]
+    names = ["_id", "_null", "_hash"]
+    marked = docs.select("*", *keys(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    kept = kept.select(*keys(F.col("_key.doc_id"), F.col("_key.text")))
+    return marked.join(kept, names, "left_semi").dropDuplicates(names).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

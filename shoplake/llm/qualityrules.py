@@ -25,8 +25,8 @@ FEATURES = {
 Condition = tuple[str, str, float]
 
 
-def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
-    """`doc_id` and counts of each text; a null text has no words.
+def text_statistics(docs: DataFrame, window: int = 5, keep: tuple[Column | str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in `keep` and counts of each text; a null text has no words.
 
     n_words; word_chars, code points in words; n_symbols; n_lines, lines with a word;
     n_dup_lines, those equal to an earlier one; n_echo_words, words equal to the one before;
@@ -37,9 +37,10 @@ def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
     lines = F.filter(F.split(text, "\n", -1), lambda s: F.rtrim(F.translate(s, SPACE, "      ")) != "")
     spaces = F.length(text) - F.length(F.translate(text, SPACE, ""))
     base = docs.select(
-        "doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("_words"), lines.alias("_lines"),
+        *keep, F.transform(words, lambda w: F.xxhash64(w)).alias("_words"), lines.alias("_lines"),
         (F.length(text) - spaces).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
+    kept = base.columns[:len(keep)]
     hashes, last = F.col("_words"), F.size("_words") - window
     base = base.withColumns({
         "_windows": F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
@@ -57,7 +58,7 @@ def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
         lambda p: p["i"]))
     covered = F.aggregate(again, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, i: F.struct(
         (a["n"] + i + window - F.greatest(a["end"], i)).alias("n"), (i + window).alias("end")), lambda a: a["n"])
-    return base.select("doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_echo_words",
+    return base.select(*kept, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_echo_words",
                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
@@ -135,21 +136,38 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return out
 
 
-def judge_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, the statistics, base_failed and kept for every row of `docs`.
+def judged(statistics: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    """base_failed: under 10 words, or over a fifth in repeated windows.  kept: neither that nor a rule."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return statistics.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
-    base_failed: under 10 words, or more than a fifth of them in repeated windows.  Repeated ids
-    stay repeated rows; a label counts once for each row of its document.
-    """
+
+def measured_rules(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[list[Condition]]]:
+    """The written statistics of all `docs`, and the rules learned from the labelled ones."""
     folder = new_folder(spark, "statistics")
     text_statistics(docs).write.parquet(folder)
     statistics = spark.read.parquet(folder)
-    rules = learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id"))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return statistics.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return statistics, learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id"))
+
+
+def judge_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, the statistics, base_failed and kept for every row of `docs`.
+
+    Repeated ids stay repeated rows; a label counts once for each row of its document.
+    """
+    return judged(*measured_rules(spark, docs, labels))
+
+
+def with_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` that are kept, with all their columns."""
+    rules = measured_rules(spark, docs, labels)[1]
+    # The row number keeps the optimiser from moving the statistics into the filter, where each
+    # condition would compute them again.
+    rows = text_statistics(docs, keep=(F.struct("*").alias("_document"),)).withColumn("_row", F.monotonically_increasing_id())
+    return judged(rows, rules).where("kept and _row >= 0").select("_document.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics and verdict of every document, with rules learned from the quality labels."""
-    judged = judge_quality(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    found = judge_quality(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

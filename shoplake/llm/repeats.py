@@ -15,7 +15,7 @@ equal places.  Neighbouring windows share one, so about one anchor in 180 bytes
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.textbuffers import PrefixHash, buffers, sliding_min, text_slices
+from shoplake.llm.textbuffers import PrefixHash, buffers, sliding_min, text_slices, with_fields
 from shoplake.session import new_folder
 
 LENGTH, GRAM = 400, 48
@@ -120,7 +120,7 @@ def deep_shallow_sort(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(order, shared): the strings' numbers in order; common prefix of each with the one before."""
     order, shared = [], []
 
-    def place(pairs: Iterator[tuple[int, int]], before: int | None) -> None:
+    def place(pairs: Iterable[tuple[int, int]]) -> None:
         for k, (i, common) in enumerate(pairs):
             if k == 0:
                 common = _common(strings[order[-1]], strings[i]) if order else 0
@@ -131,12 +131,12 @@ def deep_shallow_sort(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     while stack:
         group, depth = stack.pop()
         if len(group) == 1:
-            place(iter([(group[0], 0)]), None)
+            place([(group[0], 0)])
         elif depth == SHALLOW * KEY:
             trie = BlindTrie(strings)
             for i in group:
                 trie.add(i)
-            place(trie.ordered(), None)
+            place(trie.ordered())
         elif group:
             keys = [strings[i][depth:depth + KEY] for i in group]
             pivot = sorted((keys[0], keys[len(keys) // 2], keys[-1]))[1]
@@ -184,16 +184,16 @@ def shared_windows(contexts: list[bytes], leads: list[int], length: int) -> list
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """_key and the text in compressed form, for the shuffles that bring texts to their spans."""
+    """row, _key and the text in compressed form, for the shuffles that bring texts to their spans."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in text_slices(batches):
             data, offsets = buffers(batch.column("text"))
             texts = [pack(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_key"), pa.array(texts, pa.binary())],
-                                             ["doc_id", "_key", "packed"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("_key"), pa.array(texts, pa.binary())],
+                                             ["row", "_key", "packed"])
 
-    return docs.mapInArrow(run, "doc_id long, _key long, packed binary")
+    return docs.select("row", "_key", "text").mapInArrow(run, with_fields(docs.select("row", "_key").schema, "packed binary"))
 
 
 def _find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -301,13 +301,14 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, together: int = SORTED_TOGETHER) -> DataFrame:
-    """doc_id, removed (byte ranges as [start, stop) pairs), kept (remaining bytes), per input row.
+    """`docs` with removed (byte ranges as [start, stop]) and kept (remaining bytes) in place of text.
 
     A byte goes if a string of `length` bytes over it also starts anywhere else in any text, the
     same one included.  Null texts count as empty; repeated rows are copies of each other.
-    Rows are told apart by a 64-bit hash of doc_id and text.
+    Texts meet their spans by a 64-bit hash of doc_id and text.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("_key"))
+    others = [F.col(c) for c in docs.columns if c not in ("text", "removed", "kept")]
+    keyed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("doc_id", "text").alias("_key"))
     spans = repeated_spans(spark, keyed, length, together)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,11 +328,25 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
                 removed.append(ranges)
                 kept.append(b"".join([*rest, text[end:]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("_key"), pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
-                ["doc_id", "_key", "removed", "kept"])
+                [batch.column("row"), pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
+                ["row", "removed", "kept"])
 
-    return _packed(keyed).join(spans, "_key", "left").select("doc_id", "_key", "packed", "spans").mapInArrow(
-        run, "doc_id long, _key long, removed array<array<long>>, kept binary")
+    packed = _packed(keyed).join(spans, "_key", "left").select("row", "packed", "spans")
+    return packed.mapInArrow(run, with_fields(packed.select("row").schema, "removed array<array<long>>, kept binary")).select(
+        "row.*", "removed", "kept")
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """`docs` with repeated strings cut out of text, and n_chars renewed if there is such a column.
+
+    A letter of which a cut leaves only some bytes goes as well.
+    """
+    cut = remove_repeats(spark, docs, length)
+    text = F.col("kept").cast("string")
+    whole = F.when(F.size("removed") == 0, text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+    cut = cut.withColumn("text", whole)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
+        docs.columns) if "n_chars" in docs.columns else cut.select(docs.columns)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
