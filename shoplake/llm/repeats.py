@@ -208,7 +208,7 @@ def _find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.select("_key", "text").mapInArrow(run, "_key long, anchor long, context long, place long")
 
 
-_START, _SIZE = "place & 2147483647", "(place >> 31) & 65535"
+_START, _SIZE = "(place & 2147483647)", "((place >> 31) & 65535)"
 
 
 def _cut_contexts(requests: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -289,7 +289,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
     classes.join(several, "anchor").write.parquet(folder)
     classes = spark.read.parquet(folder)
 
-    whole = F.expr(_START).alias("first"), F.expr(f"({_START}) + ({_SIZE})").alias("stop")
+    whole = F.expr(_START).alias("first"), F.expr(f"{_START} + {_SIZE}").alias("stop")
     spans = repeated.where("not mixed").select("_key", *whole).union(
         mixed.join(classes.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select("_key", *whole))
     folder = new_folder(spark, "context-texts")
