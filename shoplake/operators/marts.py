@@ -22,6 +22,7 @@ from shoplake.functions import (
 from shoplake.operators.sessions import session_events
 from shoplake.operators.staging import staged_clicks, staged_orders, staged_products, staged_users
 from shoplake.session import as_date, run_timestamp
+from shoplake.sources.tables import write_and_read
 
 DEFAULT_AS_OF = "2024-06-30"
 LOOKBACK_DAYS = 3
@@ -221,12 +222,18 @@ def session_events_job(spark, raw_dir):
     return staged_sessions(spark, raw_dir)
 
 
-def daily_revenue_all_orders_job(spark, raw_dir, run_ts=None):
-    return daily_revenue_all_orders(facts(spark, raw_dir), run_ts)
+def daily_revenue_all_orders_job(spark, raw_dir, run_ts=None, lake=None):
+    """Write the revenue mart by order date and return it."""
+    from shoplake.plans.lake import Lake
+    path = Lake.of(spark, lake, "revenue_mart").path("marts", "daily_revenue")
+    return write_and_read(daily_revenue_all_orders(facts(spark, raw_dir), run_ts), path, partition_by="order_date")
 
 
-def conversion_funnel_pct_job(spark, raw_dir, run_ts=None):
-    return conversion_funnel_pct(staged_sessions(spark, raw_dir), run_ts)
+def conversion_funnel_pct_job(spark, raw_dir, run_ts=None, lake=None):
+    """Write the funnel mart by session date and return it."""
+    from shoplake.plans.lake import Lake
+    path = Lake.of(spark, lake, "funnel_mart").path("marts", "conversion_funnel")
+    return write_and_read(conversion_funnel_pct(staged_sessions(spark, raw_dir), run_ts), path, partition_by="session_date")
 
 
 def user_activity_job(spark, raw_dir):
@@ -248,11 +255,11 @@ def orphan_orders_job(spark, raw_dir):
 
 
 def negative_revenue_days_job(spark, raw_dir):
-    return negative_revenue_days(daily_revenue_all_orders_job(spark, raw_dir))
+    return negative_revenue_days(daily_revenue_all_orders(facts(spark, raw_dir)))
 
 
 def lookback_cutoff_job(spark, raw_dir, days=LOOKBACK_DAYS):
-    return lookback_cutoff(daily_revenue_all_orders_job(spark, raw_dir), "order_date", days)
+    return lookback_cutoff(daily_revenue_all_orders(facts(spark, raw_dir)), "order_date", days)
 
 
 def date_dimension_job(spark: SparkSession, raw_dir: str) -> DataFrame:

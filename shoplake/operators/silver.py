@@ -153,6 +153,7 @@ def latest_order_versions(spark: SparkSession, raw_dir: str, run_ts=None) -> Dat
 def silver_users(spark: SparkSession, raw_dir: str, lake=None) -> DataFrame:
     """The silver user table after every extract has been cleaned and upserted."""
     lake = Lake.of(spark, lake, "silver_users")
+    from shoplake.plans.incremental import upsert_into_table
     df = silver_users_from_extracts(read_raw(spark, raw_dir, "user_records"))
-    return write_and_read(df, lake.path("silver", "users"))
+    return upsert_into_table(spark, df, lake.path("silver", "users"), ["user_id"])
 

@@ -18,18 +18,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shoplake.sources.tables import scan_table, try_scan_table, write_table
+from shoplake.session import new_folder
+from shoplake.sources.tables import scan_table, try_scan_table, write_and_read, write_table
 
 LOOKBACK_DAYS = 3
+#: Cutoff of a target that holds rows without any date.
+NO_DATE_CUTOFF = _dt.date(2023, 1, 1)
 
 
-def upsert_by_key(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source as it is; running it fails if a key has several rows."""
+    rows = source.groupBy(*keys).agg(F.count("*").alias("_n"), F.first(F.struct(*source.columns)).alias("_row"))
+    several = F.raise_error(F.concat(F.lit(f"several source rows for one key of {', '.join(keys)}: "), F.to_json(F.struct(*keys))))
+    return rows.select(F.when(F.col("_n") == 1, F.col("_row")).otherwise(several).alias("_row")).select("_row.*")
+
+
+def upsert_by_key(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
+                  update: Sequence[str] | None = None) -> DataFrame:
     """Matched keys take the source row (NULLs included), new keys are added, the
-    rest of the target stays.  A missing target is the source."""
+    rest of the target stays.  A missing target is the source.
+
+    With `update`, matched keys take only those columns.  A key with several source
+    rows is an error, because either could win.
+    """
+    source = _one_row_per_key(source, keys)
     if target is None:
         return source
-    keep = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
-    return keep.unionByName(source.select(*target.columns))
+    keys = list(keys)
+    keep = target.join(source.select(*keys), keys, "left_anti")
+    if update is None:
+        return keep.unionByName(source.select(*target.columns))
+    changed = target.drop(*update).join(source.select(*keys, *update), keys).select(*target.columns)
+    new = source.join(target.select(*keys), keys, "left_anti")
+    return keep.unionByName(changed).unionByName(new.select(*target.columns))
+
+
+def upsert_into_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert into the plain table at `path`, creating it if it is missing.
+
+    The merged rows are complete in a copy of their own before the table is replaced.
+    """
+    merged = upsert_by_key(try_scan_table(spark, path), source, keys)
+    staged = write_and_read(merged, new_folder(spark, "upsert"))
+    return write_and_read(staged, path)
 
 
 def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,8 +87,8 @@ def refresh_incrementally(spark: SparkSession, fresh: DataFrame, path: str, date
     has_rows, latest = latest_date(spark, path, date_col)
     if not has_rows:
         write_table(fresh, path, mode="overwrite", partition_by=date_col)
-    elif latest is not None:
-        cutoff = latest - _dt.timedelta(days=lookback)
+    else:
+        cutoff = latest - _dt.timedelta(days=lookback) if latest else NO_DATE_CUTOFF
         recent = fresh.where(F.col(date_col) >= F.lit(cutoff))
         write_table(recent, path, mode="overwrite", partition_by=date_col, dynamic=True)
     return scan_table(spark, path).select(*fresh.columns)

@@ -8,6 +8,7 @@ The number of appended records is observed during the write, not by a second pas
 
 from __future__ import annotations
 
+import contextlib
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.session import run_timestamp
-from shoplake.sources.tables import scan_table, table_exists, write_table
+from shoplake.sources.tables import scan_table, table_exists, try_scan_table, write_table
 
 READERS = {".csv": "csv", ".json": "json"}
 
@@ -43,15 +44,39 @@ def reader_for(path: str) -> str:
     return READERS[suffix]
 
 
-def ingest_file(spark: SparkSession, path: str, table_path: str, run_ts=None,
-                infer_schema: bool = True) -> int:
-    """Append one dropped file to a bronze table; returns the number of records."""
+def read_file(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
+    """The records of one dropped file, by the reader that its suffix names."""
     kind = reader_for(path)
     if not table_exists(spark, path):
         raise RejectedFile(f"missing file: {os.path.basename(path)}")
     df = scan_csv(spark, path, infer_schema) if kind == "csv" else scan_json(spark, path)
     if "_corrupt_record" in df.columns:
         raise RejectedFile(f"not a JSON document: {os.path.basename(path)}")
+    return df
+
+
+def common_types(*frames: DataFrame) -> dict[str, str]:
+    """One type per column that holds the values of all frames: numbers widen, the rest is text."""
+    types: dict[str, str] = {}
+    for name, kind in (pair for frame in frames for pair in frame.dtypes):
+        old = types.get(name, kind)
+        numbers = {old, kind} <= {"int", "bigint", "double"}
+        types[name] = kind if old in (kind, "void") else old if kind == "void" else (
+            "double" if "double" in (old, kind) else "bigint") if numbers else "string"
+    return {name: "string" if kind == "void" else kind for name, kind in types.items()}
+
+
+def ingest_file(spark: SparkSession, path: str, table_path: str, run_ts=None,
+                infer_schema: bool = True, types: dict[str, str] | None = None) -> int:
+    """Append one dropped file to a bronze table; returns the number of records.
+
+    Columns take the types of the table where it has them, else those in `types`; a value
+    that does not fit is an error.
+    """
+    df = read_file(spark, path, infer_schema)
+    stored = try_scan_table(spark, table_path)
+    known = (types or {}) | (dict(stored.dtypes) if stored is not None else {})
+    df = df.select(*(F.col(f"`{c}`").cast(known.get(c, t) if known.get(c, t) != "void" else "string").alias(c) for c, t in df.dtypes))
     df = (df.withColumn("source_file", F.lit(os.path.basename(path)))
             .withColumn("ingested_at", F.lit(run_timestamp(run_ts)).cast("timestamp")))
     seen = Observation(f"load_{abs(hash((path, table_path))) % 10**9}")
@@ -83,10 +108,15 @@ def ingest_drops(spark: SparkSession, drops: Iterable[Drop], bronze_root: str, r
 
     With `strict`, the batch raises after all drops, naming every rejected file.
     """
-    report, rejected = [], []
+    report, rejected, drops = [], [], list(drops)
+    frames: dict[str, list[DataFrame]] = {}
+    for d in drops:
+        with contextlib.suppress(RejectedFile):  # reported below
+            frames.setdefault(d.target, []).append(read_file(spark, d.path, infer_schema))
+    types = {target: common_types(*found) for target, found in frames.items()}
     for d in drops:
         try:
-            n = ingest_file(spark, d.path, f"{bronze_root}/{d.target}", run_ts, infer_schema)
+            n = ingest_file(spark, d.path, f"{bronze_root}/{d.target}", run_ts, infer_schema, types.get(d.target))
             report.append((os.path.basename(d.path), d.dropped_at, d.target, True, n))
         except RejectedFile as err:
             rejected.append(str(err))

@@ -63,7 +63,10 @@ def export_jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str],
         writer = writer.option(k, v)
     writer.save()
     jvm = df.sparkSession.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        login.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()

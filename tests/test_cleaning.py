@@ -47,21 +47,21 @@ def order(oid, total, status="delivered", updated="2024-03-01T10:00:00", user=1,
 
 
 def test_orders_keep_newest_valid_version(spark):
+    early, late = "2024-02-11T08:00:00", "2024-02-14T08:00:00"
     bronze = decode_orders(_feed(spark, [
-        order("o1", 99.99, " CONFIRMED "), order("o2", -5.0),
-        order("o3", 10.0, updated="2024-03-01T10:00:00"), order("o3", -1.0, updated="2024-03-02T10:00:00"),
-        order("o4", 10.0, "pending", updated="2024-03-01T10:00:00"),
-        order("o4", 12.0, "shipped", updated="2024-03-01T10:00:00"),
-        order("o5", 0.0)]))
-    silver = {r["order_id"]: r for r in clean_orders(bronze).collect()}
-    assert set(silver) == {"o1", "o4"}
-    assert silver["o1"]["status"] == "confirmed"
-    assert silver["o4"]["status"] == "shipped"
+        order("late-first", 41.5, "shipped", updated=late), order("late-first", 39.0, "pending", updated=early),
+        order("same-time", 7.25, "pending", updated=early), order("same-time", 8.75, " Shipped", updated=early),
+        order("no-time", 3.0, "pending", updated=None), order("no-time", 4.0, "delivered", updated=early),
+        order("turned-bad", 12.0, updated=early), order("turned-bad", -12.0, updated=late),
+        order("free", 0.0)]))
+    silver = {r["order_id"]: (r["status"], float(r["total_amt"])) for r in clean_orders(bronze).collect()}
+    assert silver == {"late-first": ("shipped", 41.5), "same-time": ("shipped", 8.75), "no-time": ("delivered", 4.0)}
 
 
 def test_daily_revenue_counts_completed_orders_only(spark):
-    bronze = decode_orders(_feed(spark, [order("a", 100.0, "delivered", user=1), order("b", 200.0, "confirmed", user=1),
-                                         order("c", 50.0, "cancelled", user=2), order("d", 30.0, "shipped", user=2)]))
-    row = daily_revenue(clean_orders(bronze)).collect()[0]
-    assert row["order_count"] == 3 and row["gross_revenue"] == 330.0 and row["unique_customers"] == 2
-    assert abs(row["avg_order_value"] - 110.0) < 1e-9
+    bronze = decode_orders(_feed(spark, [
+        order("p", 17.4, "pending", user=4), order("q", 61.1, "shipped", user=4), order("r", 20.2, "returned", user=5),
+        order("s", 8.7, "confirmed", user=6), order("t", 5.5, "delivered", user=6, created="2024-03-02T00:00:00")]))
+    rows = {str(r["order_date"]): (r["order_count"], r["gross_revenue"], r["unique_customers"])
+            for r in daily_revenue(clean_orders(bronze)).collect()}
+    assert rows == {"2024-03-01": (2, 69.8, 2), "2024-03-02": (1, 5.5, 1)}

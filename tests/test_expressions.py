@@ -36,10 +36,11 @@ def test_round_quotient_is_half_away_from_zero(spark):
 
 
 def test_customer_tiers_and_bounds(spark):
-    df = spark.createDataFrame([(1500.0,), (700.0,), (150.0,), (50.0,), (1000.0,), (500.0,), (100.0,),
-                                (99.99,), (None,)], "v double")
-    got = [r[0] for r in df.select(customer_tier("v")).collect()]
-    assert got == ["platinum", "gold", "silver", "bronze", "platinum", "gold", "silver", "bronze", "bronze"]
+    # One cent to each side of every bound.
+    cases = {1000.01: "platinum", 1000.0: "platinum", 999.99: "gold", 500.0: "gold", 499.99: "silver",
+             100.0: "silver", 99.99: "bronze", 0.0: "bronze", -3.0: "bronze", None: "bronze"}
+    df = spark.createDataFrame([(v,) for v in cases], "v double")
+    assert {r["v"]: r["t"] for r in df.select("v", customer_tier("v").alias("t")).collect()} == cases
 
 
 def test_product_bands(spark):
