@@ -7,7 +7,9 @@ with exactly the probability of their weighted Jaccard similarity.
 
 Equal multisets collapse first.  Bands of the signature bring similar ones together; in every
 bucket they are compared with one leader, and only where a bucket still holds several groups are
-the members of different groups compared with each other.  Every link is verified on the texts.
+the members of different groups compared with each other.  There, the runs that a text shares with
+no other one bound its similarity to all of them, which rules out most pairs of a large group.
+Every link is verified on the texts.
 """
 
 from __future__ import annotations
@@ -147,6 +149,31 @@ def _overlap(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _own_weight(texts: DataFrame) -> DataFrame:
+    """(bag, own): the weight of those runs of each packed text that no other one has; only if there are any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [unpack(t) for t in part.column("packed").to_pylist()]
+                offsets = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
+                rows, runs, counts = multisets(*word_runs(np.frombuffer(b"".join(texts), np.uint8), offsets))
+                # One row per run: runs that several texts of this batch share are known not to be anyone's own.
+                _, first, place = np.unique(runs, return_index=True, return_inverse=True)
+                bags = part.column("bag").to_numpy()[rows]
+                high = bags[first]
+                np.maximum.at(high, place, bags)
+                low = bags[first]
+                np.minimum.at(low, place, bags)
+                yield pa.RecordBatch.from_arrays([pa.array(runs[first].view(np.int64)), pa.array(low), pa.array(high), pa.array(counts[first])],
+                                                 ["run", "low", "high", "n"])
+
+    found = texts.select("bag", "packed").mapInArrow(run, "run long, low long, high long, n long")
+    single = found.groupBy("run").agg(F.min("low").alias("bag"), F.max("high").alias("high"), F.max("n").alias("n")).where("bag = high")
+    return single.groupBy("bag").agg(F.sum("n").alias("own"))
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every end of the links (a, b); group is the smallest node it reaches.
 
@@ -208,19 +235,32 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     first = buckets.groupBy("bag").agg(F.min("leader").alias("a")).where("a != bag")
     links = verified(first.join(facts, "bag").select("a", *end("b")).join(
         facts.select(*end("a")), "a")).checkpoint()
-    for with_leader in (True, False):
-        groups = connected_groups(links)
-        placed = buckets.join(groups, F.col("bag") == F.col("node"), "left").select(
+
+    def still_open() -> DataFrame:
+        """Members of the buckets that hold several groups, with the group that the links so far give them."""
+        placed = buckets.join(connected_groups(links), F.col("bag") == F.col("node"), "left").select(
             "band", "leader", "bag", "weight", "bits", F.coalesce("group", "bag").alias("group"))
         mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        open_ = placed.join(mixed.select("band"), "band")
-        left = open_.select("band", "leader", F.col("group").alias("group_a"), *end("a"))
-        right = open_.select("band", F.col("group").alias("group_b"), *end("b"))
-        if with_leader:
-            pairs = left.where("a = leader").join(right, "band").where("group_a != group_b")
-        else:
-            pairs = left.join(right, "band").where("group_a < group_b")
-        links = links.union(verified(pairs)).checkpoint()
+        return placed.join(mixed.select("band"), "band")
+
+    members = still_open()
+    left = members.where("bag = leader").select("band", F.col("group").alias("group_a"), *end("a"))
+    right = members.select("band", F.col("group").alias("group_b"), *end("b"))
+    links = links.union(verified(left.join(right, "band").where("group_a != group_b"))).checkpoint()
+
+    members = still_open().checkpoint()
+    # What two texts share is at most what either shares with any text; each pair is met in its first common bucket.
+    open_texts = members.groupBy("bag").agg(F.sort_array(F.collect_set("band")).alias("met"))
+    own = _own_weight(texts.join(open_texts.select("bag"), "bag"))
+    bound = open_texts.join(own, "bag", "left").select("bag", "met", F.coalesce("own", F.lit(0)).alias("own"))
+    members = members.join(bound, "bag").where(F.col("own") <= (1 - similarity) * F.col("weight") + 1e-6)
+    side = lambda name: members.select("band", F.col("group").alias(f"group_{name}"), F.col("met").alias(f"met_{name}"),
+                                       (F.col("weight") - F.col("own")).alias(f"common_{name}"), *end(name))
+    common = F.least("common_a", "common_b")
+    pairs = side("a").join(side("b"), "band").where("group_a < group_b").where(
+        common >= similarity * (F.col("weight_a") + F.col("weight_b") - common) - 1e-6).where(
+        F.array_min(F.array_intersect("met_a", "met_b")) == F.col("band"))
+    links = links.union(verified(pairs)).checkpoint()
     groups = connected_groups(links)
     return sketches.select("_key", "bag").join(groups, F.col("bag") == F.col("node"), "left").select(
         "_key", F.coalesce("group", "bag").alias("class_id"))
