@@ -124,7 +124,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _overlap(pairs: DataFrame, similarity: float) -> DataFrame:
-    """(a, b) of those pairs whose packed texts have at least this weighted Jaccard similarity."""
+    """(group_a, group_b) of those pairs whose packed texts have at least this weighted Jaccard similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -144,9 +144,9 @@ def _overlap(pairs: DataFrame, similarity: float) -> DataFrame:
                     at = np.minimum(np.searchsorted(runs[y], runs[x]), y.stop - y.start - 1)
                     both = np.minimum(counts[x], counts[y][at])[runs[y][at] == runs[x]].sum()
                     keep.append(both >= similarity * (counts[x].sum() + counts[y].sum() - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                yield part.select(["group_a", "group_b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(run, "group_a long, group_b long")
 
 
 def _own_weight(texts: DataFrame) -> DataFrame:
@@ -219,22 +219,23 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     facts = buckets.select("bag", "weight", "bits").dropDuplicates(["bag"])
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs pass if their weights and bits allow the similarity, then on their texts."""
+        """Links (a, b) of groups.  Pairs pass if their weights and bits allow the similarity, then on their texts."""
         differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(BITS // 64)), F.lit(0))
         # Bits of alike texts differ in (1 - similarity) / 2 of all cases; seven deviations more are allowed.
         chance = (1 - similarity) / 2
         most = BITS * chance + 7 * (BITS * chance * (1 - chance)) ** 0.5
         near = pairs.where((F.least("weight_a", "weight_b") >= similarity * F.greatest("weight_a", "weight_b")) & (differ <= most))
-        near = near.select("a", "b").distinct()
+        near = near.select("a", "b", "group_a", "group_b").distinct()
         side = lambda end: texts.select(F.col("bag").alias(end), F.col("packed").alias(f"text_{end}"))
-        return _overlap(near.join(side("a"), "a").join(side("b"), "b"), similarity)
+        alike = _overlap(near.join(side("a"), "a").join(side("b"), "b"), similarity)
+        return alike.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
 
     def end(name: str) -> list:
         return [F.col("bag").alias(name), F.col("weight").alias(f"weight_{name}"), F.col("bits").alias(f"bits_{name}")]
 
     first = buckets.groupBy("bag").agg(F.min("leader").alias("a")).where("a != bag")
     links = verified(first.join(facts, "bag").select("a", *end("b")).join(
-        facts.select(*end("a")), "a")).checkpoint()
+        facts.select(*end("a")), "a").select("*", F.col("a").alias("group_a"), F.col("b").alias("group_b"))).checkpoint()
 
     def still_open() -> DataFrame:
         """Members of the buckets that hold several groups, with the group that the links so far give them."""
