@@ -235,21 +235,26 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
 
     first = buckets.groupBy("bag").agg(F.min("leader").alias("a")).where("a != bag")
     links = verified(first.join(facts, "bag").select("a", *end("b")).join(
-        facts.select(*end("a")), "a").select("*", F.col("a").alias("group_a"), F.col("b").alias("group_b"))).checkpoint()
+        facts.select(*end("a")), "a").select("*", F.col("a").alias("group_a"), F.col("b").alias("group_b")))
 
-    def still_open() -> DataFrame:
-        """Members of the buckets that hold several groups, with the group that the links so far give them."""
-        placed = buckets.join(connected_groups(links), F.col("bag") == F.col("node"), "left").select(
-            "band", "leader", "bag", "weight", "bits", F.coalesce("group", "bag").alias("group"))
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """(bag, group) after linked groups became one; only the new links are followed."""
+        joined = connected_groups(links).select(F.col("node").alias("group"), F.col("group").alias("into"))
+        return groups.join(joined, "group", "left").select("bag", F.coalesce("into", "group").alias("group")).checkpoint()
+
+    def still_open(groups: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several groups, with their groups."""
+        placed = buckets.join(groups, "bag")
         mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         return placed.join(mixed.select("band"), "band")
 
-    members = still_open()
+    groups = merged(facts.select("bag", F.col("bag").alias("group")), links)
+    members = still_open(groups)
     left = members.where("bag = leader").select("band", F.col("group").alias("group_a"), *end("a"))
     right = members.select("band", F.col("group").alias("group_b"), *end("b"))
-    links = links.union(verified(left.join(right, "band").where("group_a != group_b"))).checkpoint()
+    groups = merged(groups, verified(left.join(right, "band").where("group_a != group_b")))
 
-    members = still_open().checkpoint()
+    members = still_open(groups).checkpoint()
     # What two texts share is at most what either shares with any text; each pair is met in its first common bucket.
     open_texts = members.groupBy("bag").agg(F.sort_array(F.collect_set("band")).alias("met"))
     own = _own_weight(texts.join(open_texts.select("bag"), "bag"))
@@ -261,10 +266,8 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     pairs = side("a").join(side("b"), "band").where("group_a < group_b").where(
         common >= similarity * (F.col("weight_a") + F.col("weight_b") - common) - 1e-6).where(
         F.array_min(F.array_intersect("met_a", "met_b")) == F.col("band"))
-    links = links.union(verified(pairs)).checkpoint()
-    groups = connected_groups(links)
-    return sketches.select("_key", "bag").join(groups, F.col("bag") == F.col("node"), "left").select(
-        "_key", F.coalesce("group", "bag").alias("class_id"))
+    groups = merged(groups, verified(pairs))
+    return sketches.select("_key", "bag").join(groups, "bag", "left").select("_key", F.coalesce("group", "bag").alias("class_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
