@@ -239,7 +239,7 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
 
     def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
         """(bag, group) after linked groups became one; only the new links are followed."""
-        joined = connected_groups(links).select(F.col("node").alias("group"), F.col("group").alias("into"))
+        joined = connected_groups(links.checkpoint()).select(F.col("node").alias("group"), F.col("group").alias("into"))
         return groups.join(joined, "group", "left").select("bag", F.coalesce("into", "group").alias("group")).checkpoint()
 
     def still_open(groups: DataFrame) -> DataFrame:
