@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,48 +26,106 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(?P<end2>/?)(?P<tag2>[a-z][^\s/>]*+)(?P<rest2>[^>]*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements, and words in class, id or role, that say that their content is not the article.
-ASIDE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-    "promoted related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements whose content is not the article; the last two also wrap whole pages.
+ASIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
+WRAPPERS = frozenset("head form".split())
+#: Words in class, id or role that say the same.  The first two groups never name a whole page, however long their text.
+DISCUSSION = frozenset("comment comments disqus replies respond".split())
+INSERTED = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs consent contentinfo cookie cookies footer gdpr newsletter promo "
+    "promoted related share sharing social sponsor sponsored subscribe".split())
+ASIDE_NAMES = DISCUSSION | INSERTED | frozenset(
+    "banner complementary masthead menu modal nav navbar navigation notice notices popup sidebar toolbar widget".split())
+#: Words that may stand beside them in such a name.
+LAYOUT_NAMES = frozenset(
+    "area article articles bar blog body bottom box button buttons center code column container content entry footer form "
+    "google header holder icons inline inner item items js left link links list main message outer overlay page panel post "
+    "posts primary right row secondary section signup site slot stories sub text thread title top unit wrap wrapper".split())
 #: An open element that one of these start tags closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
-def _is_aside(tag: str, attributes: str, inside: list) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not any(t in ("article", "main") for t, _ in inside):
-        return True
-    if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    return any(w.lower() in ASIDE_NAMES for value in _NAMES.findall(attributes) for w in _WORDS.findall(value))
+#: Why an element may not be the article: its name has a word for it, it looks like an aside, it surely is one.
+HINT, LIKELY, SURE = 1, 2, 3
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters in links) of each block outside menus, adverts and the like."""
-    blocks, parts, links = [], [], 0
-    stack: list[tuple[str, bool]] = []  # open block elements; whether each is part of an aside
+def _aside_kind(tag: str, attributes: str, above: list[str]) -> int:
+    if tag in ASIDE_TAGS or tag == "header" and (not above or above[-1] in ("html", "body", "form")):
+        return SURE
+    if tag in WRAPPERS:
+        return LIKELY
+    if tag == "header" and not ("article" in above or "main" in above):
+        return HINT
+    if tag in ("html", "body", "main", "article") or "=" not in attributes:
+        return 0
+    kind = 0
+    for attribute, value in _NAMES.findall(attributes):
+        is_id = attribute.lower() == "id"
+        if is_id and tag in HEADINGS:  # made from the heading's text
+            continue
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in _WORDS.findall(name) if len(w) > 1}
+            if not words & ASIDE_NAMES:
+                continue
+            if not words <= ASIDE_NAMES | LAYOUT_NAMES or is_id and tag == "section" and not words & DISCUSSION:
+                kind = max(kind, HINT)
+            else:
+                kind = max(kind, SURE if words & (DISCUSSION | INSERTED) else LIKELY)
+    return kind
+
+
+@dataclass
+class Blocks:
+    """Block elements of a page, each after the one around it, and their texts."""
+
+    tags: list[str] = field(default_factory=lambda: [""])
+    parents: list[int] = field(default_factory=lambda: [0])
+    kinds: list[int] = field(default_factory=lambda: [0])
+    texts: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
+
+    def below(self, marked: Iterable[int]) -> list[bool]:
+        """Whether each element is one of `marked` or stands in one."""
+        found = [False] * len(self.tags)
+        for i in marked:
+            found[i] = True
+        for i, parent in enumerate(self.parents):
+            found[i] = found[i] or found[parent]
+        return found
+
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """The sum of (element, amount) below each element."""
+        sums = [0] * len(self.tags)
+        for i, amount in amounts:
+            sums[i] += amount
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.parents[i]] += sums[i]
+        return sums
+
+
+def text_blocks(page: str) -> Blocks:
+    """Every text block of the page, those of menus, adverts and the like included."""
+    blocks, parts, links = Blocks(), [], 0
+    stack, open_ = [], [0]  # tags of the open block elements; their numbers, after the page's own
     anchors, at = 0, 0
 
     def text(piece: str) -> None:
         nonlocal links
-        if piece and not (stack and stack[-1][1]):
+        if piece:
             parts.append(piece)
             links += len(piece) * (anchors > 0)
 
     def flush() -> None:
         nonlocal links
         if parts and (joined := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append((tuple(t for t, _ in stack), joined, links))
+            blocks.texts.append((open_[-1], joined, min(links, len(joined))))
         parts.clear()
         links = 0
 
@@ -86,47 +144,85 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         flush()
         if closing:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if tag in stack:
+                while stack.pop() != tag:
+                    open_.pop()
+                open_.pop()
             continue
-        ends = _CLOSES.get(tag, ())
-        if stack and (stack[-1][0] == "p" or stack[-1][0] in ends or stack[-1][0] in HEADINGS and tag in HEADINGS):
+        if stack and (stack[-1] == "p" or stack[-1] in _CLOSES.get(tag, ()) or stack[-1] in HEADINGS and tag in HEADINGS):
             stack.pop()
+            open_.pop()
         if tag not in VOID:
-            aside = bool(stack) and stack[-1][1] or _is_aside(tag, found["rest"] or found["rest2"] or "", stack)
-            stack.append((tag, aside))
+            blocks.tags.append(tag)
+            blocks.parents.append(open_[-1])
+            blocks.kinds.append(_aside_kind(tag, found["rest"] or found["rest2"] or "", stack))
+            stack.append(tag)
+            open_.append(len(blocks.tags) - 1)
     text(page[at:])
     flush()
     return blocks
 
 
-def main_text(page: str | None, share: float = 0.12, spread: float = 1.0) -> str:
-    """The article's blocks, one per line; empty if the page has no text.
+def _asides(blocks: Blocks) -> list[bool]:
+    """Whether each element is, or stands in, one that is not the article.
 
-    A path stays if its fused ratio is at least `share` of the best one; `spread` is the width, in
-    blocks, of the smoothing.  Headings stay with the blocks they stand among.
+    What holds <main> is no aside.  Nor is what only looks like one, if it holds the page's only
+    <article>, or most of the text of the <article> or <main> around it.  Without any of these two
+    on the page, most of the page's text counts; for forms it always does.
     """
-    blocks = text_blocks(page or "")
-    if not blocks:
-        return ""
-    sums: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(4))
-    for path, text, links in blocks:
-        sums[path] += (len(text), len(_PUNCTUATION.findall(text)), 1, min(links, len(text)))
-    per_block = np.array([sums[path] for path, _, _ in blocks])
+    sure = blocks.below(i for i, kind in enumerate(blocks.kinds) if kind == SURE)
+    likely = blocks.below(i for i, kind in enumerate(blocks.kinds) if kind >= LIKELY)
+    plain = blocks.totals((i, len(text) - links) for i, text, links in blocks.texts if not sure[i])
+    mains = blocks.totals((i, 1) for i, tag in enumerate(blocks.tags) if tag == "main")
+    articles = blocks.totals((i, 1) for i, tag in enumerate(blocks.tags) if tag == "article" and not sure[i])
+    marked = any(tag in ("article", "main") and not likely[i] for i, tag in enumerate(blocks.tags))
+    around = [0] * len(blocks.tags)  # the nearest <article> or <main>
+    for i, parent in enumerate(blocks.parents):
+        around[i] = parent if blocks.tags[parent] in ("article", "main") else around[parent]
+
+    def wraps_article(i: int) -> bool:
+        most = 2 * plain[i] > plain[around[i]]
+        return articles[i] == articles[0] == 1 or most and (around[i] > 0 or not marked or blocks.tags[i] in WRAPPERS)
+
+    return blocks.below(i for i, kind in enumerate(blocks.kinds)
+                        if kind >= LIKELY and not mains[i] and (kind == SURE or not wraps_article(i)))
+
+
+def _seeds(blocks: Blocks, texts: list[tuple[int, str, int]], share: float, spread: float) -> list[bool]:
+    """Whether the path of each text has a fused ratio of at least `share` of the best one."""
+    numbers: dict[tuple[int, str], int] = {}
+    paths: list[int] = []
+    for parent, tag in zip(blocks.parents, blocks.tags):
+        paths.append(numbers.setdefault((paths[parent] if paths else -1, tag), len(numbers)))
+    of_text = np.array([paths[i] for i, _, _ in texts])
+    facts = np.array([(len(text), len(_PUNCTUATION.findall(text)), 1, links) for _, text, links in texts], float)
+    sums = np.stack([np.bincount(of_text, column, len(numbers)) for column in facts.T], axis=1)
+    per_block = sums[of_text]
     plain = 1 - per_block[:, 3] / per_block[:, 0]
     ratios = per_block[:, :2] / per_block[:, 2:3]
     reach = np.arange(-2, 3)
     kernel = np.exp(-0.5 * (reach / spread) ** 2)
     smooth = [np.convolve(np.pad(r, 2, mode="edge"), kernel / kernel.sum(), "valid") for r in ratios.T]
     fused = np.minimum(smooth[0], 2 * ratios[:, 0] + 20) * (1 + smooth[1]) ** 0.5 * plain
-    scores: dict[tuple, list] = defaultdict(list)
-    for (path, _, _), value in zip(blocks, fused):
-        scores[path].append(value)
-    means = {path: sum(v) / len(v) for path, v in scores.items()}
-    chosen = {path for path, value in means.items() if value >= share * max(means.values())}
-    holders = {path[:-1] for path in chosen if path and path[-1] not in HEADINGS}
-    return "\n".join(text for path, text, _ in blocks if path in chosen or path and path[-1] in HEADINGS and path[:-1] in holders)
+    means = (np.bincount(of_text, fused, len(numbers)) / np.maximum(sums[:, 2], 1))[of_text]
+    return (means >= share * means.max()).tolist()
+
+
+def main_text(page: str | None, share: float = 0.12, spread: float = 1.0) -> str:
+    """The article's blocks, one per line; empty if the page has no text.
+
+    A path stays if its fused ratio is at least `share` of the best one; `spread` is the width, in
+    blocks, of the smoothing.  Headings stay with the blocks they stand among.
+    """
+    blocks = text_blocks(page or "")
+    aside = _asides(blocks)
+    texts = [t for t in blocks.texts if not aside[t[0]]]
+    if not texts:
+        return ""
+    seeds = _seeds(blocks, texts, share, spread)
+    holders = {blocks.parents[i] for (i, _, _), seed in zip(texts, seeds) if seed and blocks.tags[i] not in HEADINGS}
+    return "\n".join(text for (i, text, _), seed in zip(texts, seeds)
+                     if seed or blocks.tags[i] in HEADINGS and blocks.parents[i] in holders)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -72,6 +72,31 @@ def test_article_without_its_surroundings():
                                "Second one, which also runs on for a while, and ends.")
 
 
+# The pages of the next tests are made up.
+TEXT = "<h1>Prices</h1><p>A first paragraph, with some words.</p><p>And a second one, which ends here.</p>"
+LINES = "Prices\nA first paragraph, with some words.\nAnd a second one, which ends here."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar"><article>{TEXT}</article></div>',
+    f'<div class="sidebar-page">{TEXT}</div><div class="sidebar">Something else, here.</div>',
+    f'<form id="page"><nav>Home, and more.</nav><div>{TEXT}</div><footer>An address, perhaps.</footer></form>',
+    f"<main><form>{TEXT}</form></main>",
+    f'<article><div class="widget">{TEXT}</div></article>',
+    f'<div class="ad">{"Buy this, now, and that as well. " * 20}</div><article>{TEXT}</article>',
+    f'<div>{TEXT}</div><div id="comments">{"<p>I disagree, at some length.</p>" * 20}</div>'])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    assert main_text(f"<body>{page}</body>") == LINES
+
+
+def test_sections_named_after_their_subject_stay():
+    page = f"""<article>{TEXT}<section id="related-work"><h2>Related work</h2><p>Others did this, too, before.</p></section>
+        <div id="social-effects"><p>It had some effects, later.</p></div><h2 id="comment-on-prices">A comment</h2><p>They rose, again, in May.</p>
+        <section class="comments"><p>I disagree with all of this, strongly.</p></section></article>"""
+    assert main_text(page) == LINES + ("\nRelated work\nOthers did this, too, before.\nIt had some effects, later."
+                                       "\nA comment\nThey rose, again, in May.")
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, "t"), (1, "u", "", "t"), (2, "u", "plain &amp; simple <", "t"), (3, "u", "<p", "t"),
                                    (4, "u", "<p>" + "word " * 50000, "t"), (5, "u", "<a href='x" * 3000, "t")],
