@@ -2,8 +2,9 @@
 
 Every text block has a root-to-leaf path of tags.  Text length and punctuation are summed per
 path and divided by how often the path occurs: paragraphs of an article share one path with much
-text, menus one with little.  The ratios are smoothed along the page, fused and thresholded, and the
-blocks of the remaining paths are the article.
+text, menus one with little.  The ratios are smoothed along the page, fused and thresholded.  The
+blocks of the remaining paths show which element holds the article; its other blocks, such as
+short list items and table cells, belong to the article as well.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl table".split())
+#: Elements that hold a part of an article, never all of it.
+PARTS = HEADINGS | LISTS | frozenset("p li dt dd thead tbody tr section blockquote figure pre".split())
 #: Elements whose content is not the article; the last two also wrap whole pages.
 ASIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
 WRAPPERS = frozenset("head form".split())
@@ -208,11 +212,50 @@ def _seeds(blocks: Blocks, texts: list[tuple[int, str, int]], share: float, spre
     return (means >= share * means.max()).tolist()
 
 
+def _containers(blocks: Blocks, texts: list[tuple[int, str, int]], seeds: list[bool]) -> list[int]:
+    """The elements that hold the article: <article> if most of the seeds stand in such, else one around most of them.
+
+    The latter grows to an element around it if at least half of the text that this adds are seeds;
+    headings and links do not count.
+    """
+    weights = blocks.totals((i, len(text)) for (i, text, _), seed in zip(texts, seeds) if seed)
+    middle = max(i for i, weight in enumerate(weights) if 2 * weight > weights[0])
+    in_article = blocks.below(i for i, tag in enumerate(blocks.tags) if tag == "article")
+    articles = [i for i, tag in enumerate(blocks.tags) if tag == "article" and weights[i] and not in_article[blocks.parents[i]]]
+    if in_article[middle]:
+        return articles
+    prose = [(i, len(text), seed) for (i, text, links), seed in zip(texts, seeds)
+             if blocks.tags[i] not in HEADINGS and 2 * links <= len(text)]
+    every = blocks.totals((i, n) for i, n, _ in prose)
+    good = blocks.totals((i, n) for i, n, seed in prose if seed)
+    best = at = middle
+    while at and blocks.tags[at] != "main":
+        part = at == best and blocks.tags[at] in PARTS
+        at = blocks.parents[at]
+        if part or 2 * (good[at] - good[best]) >= every[at] - every[best]:
+            best = at
+    return [best, *articles]
+
+
+def _mostly_links(blocks: Blocks, texts: list[tuple[int, str, int]], containers: list[int]) -> list[bool]:
+    """Whether links hold most of each text; lists and tables in the containers are judged as a whole."""
+    whole, tops = [0] * len(blocks.tags), set(containers)
+    for i, (parent, tag) in enumerate(zip(blocks.parents, blocks.tags)):
+        whole[i] = 0 if i in tops else whole[parent] or (i if tag in LISTS else 0)
+    length, linked = [0] * len(whole), [0] * len(whole)
+    for i, text, links in texts:
+        length[whole[i]] += len(text)
+        linked[whole[i]] += links
+    return [2 * linked[whole[i]] > length[whole[i]] if whole[i] else 2 * links > len(text) for i, text, links in texts]
+
+
 def main_text(page: str | None, share: float = 0.12, spread: float = 1.0) -> str:
     """The article's blocks, one per line; empty if the page has no text.
 
-    A path stays if its fused ratio is at least `share` of the best one; `spread` is the width, in
-    blocks, of the smoothing.  Headings stay with the blocks they stand among.
+    Paths whose fused ratio is at least `share` of the best one show where the article is; `spread`
+    is the width, in blocks, of the smoothing.  All that stands there belongs to it, however short,
+    but for asides and what is mostly links.  Blocks of such paths elsewhere stay too, with the
+    headings they stand among, unless the name of an element around them hints at an aside.
     """
     blocks = text_blocks(page or "")
     aside = _asides(blocks)
@@ -220,9 +263,17 @@ def main_text(page: str | None, share: float = 0.12, spread: float = 1.0) -> str
     if not texts:
         return ""
     seeds = _seeds(blocks, texts, share, spread)
+    containers = _containers(blocks, texts, seeds)
+    inside = blocks.below(containers)
+    around = blocks.totals((i, 1) for i in containers)
+    hinted = blocks.below(i for i, kind in enumerate(blocks.kinds) if kind and not around[i])
     holders = {blocks.parents[i] for (i, _, _), seed in zip(texts, seeds) if seed and blocks.tags[i] not in HEADINGS}
-    return "\n".join(text for (i, text, _), seed in zip(texts, seeds)
-                     if seed or blocks.tags[i] in HEADINGS and blocks.parents[i] in holders)
+    kept = []
+    for (i, text, _), seed, linked in zip(texts, seeds, _mostly_links(blocks, texts, containers)):
+        heading = blocks.tags[i] in HEADINGS
+        if (seed or heading or not linked) if inside[i] else (seed or heading and blocks.parents[i] in holders) and not hinted[i]:
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

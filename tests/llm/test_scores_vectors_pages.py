@@ -97,6 +97,15 @@ def test_sections_named_after_their_subject_stay():
                                        "\nA comment\nThey rose, again, in May.")
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_short_blocks_of_the_article_stay(around):
+    long = " ".join(["Some words, and more."] * 28)
+    page = f"""<body><nav>Home</nav><{around}><h1>Prices</h1>{f"<p>{long}</p>" * 3}<ul>{"<li>A short item</li>" * 6}</ul>
+        <table><tr><th>City<th>Price<tr><td><a href="r">Rome</a><td>12</table>
+        <ul><li><a href="1">More of this</a><li><a href="2">Other pages</a></ul></{around}><div>A slogan</div></body>"""
+    assert main_text(page).split("\n") == ["Prices", *[long] * 3, *["A short item"] * 6, "City", "Price", "Rome", "12"]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, "t"), (1, "u", "", "t"), (2, "u", "plain &amp; simple <", "t"), (3, "u", "<p", "t"),
                                    (4, "u", "<p>" + "word " * 50000, "t"), (5, "u", "<a href='x" * 3000, "t")],
