@@ -16,8 +16,8 @@ from shoplake.llm.repeats import without_repeats
 from shoplake.llm.tokens import vocabulary_path
 from shoplake.session import new_folder
 
-#: Bytes of a repeated passage: what some 50 short words take.
-PASSAGE = 200
+#: Bytes by which a repeated passage is found; it is cut if it holds more than so many words.
+PASSAGE, WORDS = 200, 50
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that they share."""
-    return without_repeats(spark, docs, PASSAGE)
+    """Documents without the passages of more than 50 words that they share."""
+    return without_repeats(spark, docs, PASSAGE, WORDS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ equal places.  Neighbouring windows share one, so about one anchor in 180 bytes
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,9 @@ KEY, SHALLOW = 8, 2
 #: Contexts of one anchor that a single task sorts.
 SORTED_TOGETHER = 10_000
 _PLACE = np.uint64((1 << 30) - 1)
+#: Scripts without blanks between words: an ideograph or syllable sign counts as a word, as do five signs of Thai and the like.
+_DENSE, _LONG = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff", "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_WORD = re.compile(f"[{_DENSE}]|[{_LONG}]{{1,5}}|[^\\s{_DENSE}{_LONG}]+")
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -300,28 +304,45 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
     return spans.groupBy("_key").agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, together: int = SORTED_TOGETHER) -> DataFrame:
+def count_words(text: bytes, first: int, stop: int) -> int:
+    """The words that lie wholly in text[first:stop]."""
+    part = text[first:stop].decode("utf-8", "ignore")
+    cut = (first > 0 and not text[first - 1:first].isspace() and not part[:1].isspace()) + (
+        stop < len(text) and not text[stop:stop + 1].isspace() and not part[-1:].isspace())
+    return max(len(_WORD.findall(part)) - cut, 0)
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, together: int = SORTED_TOGETHER,
+                   words: int | None = None) -> DataFrame:
     """`docs` with removed (byte ranges as [start, stop]) and kept (remaining bytes) in place of text.
 
     A byte goes if a string of `length` bytes over it also starts anywhere else in any text, the
-    same one included.  Null texts count as empty; repeated rows are copies of each other.
+    same one included.  With `words`, it goes only if an unbroken run of such strings over it holds
+    more words than that.  Null texts count as empty; repeated rows are copies of each other.
     Texts meet their spans by a 64-bit hash of doc_id and text.
     """
     others = [F.col(c) for c in docs.columns if c not in ("text", "removed", "kept")]
     keyed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("doc_id", "text").alias("_key"))
     spans = repeated_spans(spark, keyed, length, together)
 
+    def joined(pairs: Iterable[tuple[int, int]]) -> list[list[int]]:
+        ranges: list[list[int]] = []
+        for first, stop in sorted(pairs):
+            if ranges and first <= ranges[-1][1]:
+                ranges[-1][1] = max(ranges[-1][1], stop)
+            else:
+                ranges.append([first, stop])
+        return ranges
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             removed, kept = [], []
             for packed, found in zip(batch.column("packed").to_pylist(), batch.column("spans").to_pylist()):
-                text, ranges, rest, end = unpack(packed), [], [], 0
-                for first, stop in sorted((s["first"], s["stop"] - 1 + length) for s in found or ()):
-                    if ranges and first <= ranges[-1][1]:
-                        ranges[-1][1] = max(ranges[-1][1], stop)
-                    else:
-                        ranges.append([first, stop])
+                text, rest, end = unpack(packed), [], 0
+                runs = joined((s["first"], s["stop"]) for s in found or ())
+                ranges = joined((first, stop - 1 + length) for first, stop in runs
+                                if words is None or count_words(text, first, stop - 1 + length) > words)
                 for first, stop in ranges:
                     rest.append(text[end:first])
                     end = stop
@@ -336,12 +357,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
         "row.*", "removed", "kept")
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """`docs` with repeated strings cut out of text, and n_chars renewed if there is such a column.
 
-    A letter of which a cut leaves only some bytes goes as well.
+    With `words`, only passages of more words than that are cut.  A letter of which a cut leaves only some bytes goes as well.
     """
-    cut = remove_repeats(spark, docs, length)
+    cut = remove_repeats(spark, docs, length, words=words)
     text = F.col("kept").cast("string")
     whole = F.when(F.size("removed") == 0, text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
     cut = cut.withColumn("text", whole)
