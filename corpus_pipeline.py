@@ -21,8 +21,14 @@ PASSAGE, WORDS = 200, 50
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; texts without letters go."""
-    found = predict_languages(spark, docs, learn_languages(docs))
+    """Documents whose text is in some language; texts without letters go.
+
+    If no row names a language to learn from, every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model[0]:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = predict_languages(spark, docs, model)
     return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
 
 

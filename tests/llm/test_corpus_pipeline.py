@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small tables."""
 
-from corpus_pipeline import no_repeated_passages
+from corpus_pipeline import known_language, no_repeated_passages
 
 
 def test_only_passages_of_more_than_fifty_words_are_cut(spark):
@@ -12,3 +12,9 @@ def test_only_passages_of_more_than_fifty_words_are_cut(spark):
     for r in no_repeated_passages(spark, docs, "").collect():
         assert short in r["text"] and "long0030" not in r["text"] and dense[40] not in r["text"]
         assert words(f"mid{r['doc_id']}", 29) in r["text"]
+
+
+def test_texts_stay_if_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, "été", None), (3, "12 + 3", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in known_language(spark, docs, "").collect()} == {1, 2}
