@@ -67,9 +67,9 @@ def _byte_codes(seed: int) -> np.ndarray:
 
 
 class PrefixHash:
-    """Hashes of any byte ranges of a buffer in constant time each.
+    """Hashes of any ranges of a buffer of bytes, or of 64-bit codes, in constant time each.
 
-    hash(a, b) = sum of code[byte i] * base^(b - i) over a <= i < b, modulo 2^64, from one
+    hash(a, b) = sum of code[item i] * base^(b - i) over a <= i < b, modulo 2^64, from one
     prefix sum with the inverse base.
     """
 
@@ -81,7 +81,8 @@ class PrefixHash:
         down = np.ones(n + 1, np.uint64)
         np.multiply.accumulate(np.full(n, inverse, np.uint64), out=down[1:])
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_byte_codes(seed)[data] * down[:n], out=self._sums[1:])
+        codes = _byte_codes(seed)[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(seed + 1))
+        np.cumsum(codes * down[:n], out=self._sums[1:])
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mix((self._sums[stop] - self._sums[start]) * self._powers[stop])
