@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from shoplake.functions import parse_timestamp
@@ -42,13 +43,29 @@ def _audit(ts: _dt.datetime | Column | None) -> Column:
     return F.lit(run_timestamp(ts)).cast("timestamp")
 
 
+def decode_payload(value: Column, schema: T.StructType) -> Column:
+    """A JSON object as a struct; a field whose value has another JSON type is NULL alone.
+
+    Spark's reader turns any value of a text field into text.  Messages that seem to hold a
+    number, object, array or boolean there are few; only they are read again with typed values.
+    """
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    suspect = value.rlike(rf'"({"|".join(texts)})"\s*:\s*[^"\sn]')
+    typed = F.from_json(value, T.StructType([T.StructField(name, T.VariantType()) for name in texts]))
+    payload = F.from_json(value, schema)
+    strict = F.struct(*[
+        F.when(F.schema_of_variant(typed[f.name]) == "STRING", payload[f.name]).alias(f.name) if f.name in texts
+        else payload[f.name].alias(f.name) for f in schema])
+    return F.when(suspect, strict).otherwise(payload)
+
+
 def decode_clicks(feed: DataFrame, ingested_at=None) -> DataFrame:
     """Broker click envelopes to the bronze click table.
 
     A value that is not a JSON object leaves all payload fields NULL but keeps the row;
     a mistyped field is NULL alone.  date_partition is the UTC date of the broker time.
     """
-    payload = F.from_json(F.col("value"), CLICK_PAYLOAD)
+    payload = decode_payload(F.col("value"), CLICK_PAYLOAD)
     out = feed.select(
         F.col("value").alias("raw_json"),
         F.col("msg_offset"),
@@ -71,7 +88,7 @@ def decode_orders(feed: DataFrame, ingested_at=None) -> DataFrame:
     shipping address) survive only in raw_json.  date_partition is the date of the
     payload's creation time, NULL when it does not parse.
     """
-    payload = F.from_json(F.col("value"), ORDER_PAYLOAD)
+    payload = decode_payload(F.col("value"), ORDER_PAYLOAD)
     out = feed.select(
         F.col("value").alias("raw_json"),
         F.col("broker_ts").cast("timestamp").alias("kafka_timestamp"),

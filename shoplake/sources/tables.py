@@ -4,6 +4,8 @@ A table is addressed by its path.  Overwrite replaces the whole table unless a d
 partition overwrite is asked for, which replaces only the partitions present in the new
 data.  Writes of partitioned tables are rebalanced on the partition column first, so
 each partition gets a few large files even when one day is much bigger than the rest.
+A partitioned write without rows leaves no data file, so the columns of such a table are
+kept beside it in a folder that readers of the data skip.
 """
 
 from __future__ import annotations
@@ -14,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 TABLE_FORMAT = "parquet"
+#: Holds the columns of a partitioned table that was written without rows.
+COLUMNS_FOLDER = "_columns"
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = TABLE_FORMAT) -> DataFrame:
-    """Read a lake table with its partition columns."""
-    return spark.read.format(fmt).load(path)
+    """Read a lake table with its partition columns; a table without rows keeps its columns."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not table_exists(spark, f"{path}/{COLUMNS_FOLDER}"):
+            raise
+    return spark.read.format(fmt).load(f"{path}/{COLUMNS_FOLDER}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +57,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     """
     if isinstance(partition_by, str):
         partition_by = [partition_by]
+    columns = df.schema
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
@@ -56,6 +66,8 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
+    if partition_by and try_scan_table(df.sparkSession, path, fmt) is None:
+        df.sparkSession.createDataFrame([], columns).write.format(fmt).save(f"{path}/{COLUMNS_FOLDER}")
 
 
 def write_and_read(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
