@@ -41,6 +41,28 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def first_delivery() -> list[Column]:
+    """Order in which the first message of an event id is the one to keep."""
+    return [F.col("topic_partition").asc(), F.col("msg_offset").asc()]
+
+
+def newest_version() -> list[Column]:
+    """Order in which the first message of an order id is its newest version.
+
+    That is the latest parsed updated_at (a NULL or unparsable time ranks last), then the
+    later broker time.
+    """
+    return [parse_timestamp("updated_at").desc_nulls_last(), F.col("kafka_timestamp").desc_nulls_last()]
+
+
+def usable_click() -> Column:
+    return F.col("event_type").isNotNull() & parse_timestamp("timestamp").isNotNull()
+
+
+def usable_order() -> Column:
+    return F.col("user_id").isNotNull() & (F.col("total_amt") > 0)
+
+
 def clean_clickstream(bronze: DataFrame) -> DataFrame:
     """Silver clicks: the first delivery of each event id, with a parsed event time.
 
@@ -48,11 +70,9 @@ def clean_clickstream(bronze: DataFrame) -> DataFrame:
     type or a parsable time are then dropped.  Device is trimmed and lower-cased,
     browser and OS trimmed; other text stays as sent.
     """
-    first = latest_per_key(bronze.where(F.col("event_id").isNotNull()), ["event_id"],
-                           [F.col("topic_partition").asc(), F.col("msg_offset").asc()])
-    out = (first
+    first = latest_per_key(bronze.where(F.col("event_id").isNotNull()), ["event_id"], first_delivery())
+    out = (first.where(usable_click())
            .withColumn("event_ts", parse_timestamp("timestamp"))
-           .where(F.col("event_type").isNotNull() & F.col("event_ts").isNotNull())
            .withColumn("device", normalize_text("device"))
            .withColumn("browser", F.trim("browser"))
            .withColumn("os", F.trim("os"))
@@ -62,14 +82,8 @@ def clean_clickstream(bronze: DataFrame) -> DataFrame:
 
 
 def newest_order_versions(bronze: DataFrame) -> DataFrame:
-    """The newest version of each order id, before any validation.
-
-    Newest means the latest parsed updated_at (a NULL or unparsable time ranks last),
-    then the later broker time.  All bronze columns are returned unchanged.
-    """
-    return latest_per_key(
-        bronze.where(F.col("order_id").isNotNull()), ["order_id"],
-        [parse_timestamp("updated_at").desc_nulls_last(), F.col("kafka_timestamp").desc_nulls_last()])
+    """The newest version of each order id, before any validation; all bronze columns unchanged."""
+    return latest_per_key(bronze.where(F.col("order_id").isNotNull()), ["order_id"], newest_version())
 
 
 def clean_orders(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -80,7 +94,7 @@ def clean_orders(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
     trimmed and lower-cased and the table is partitioned by creation date.
     """
     newest = newest_order_versions(bronze)
-    out = newest.where(F.col("user_id").isNotNull() & (F.col("total_amt") > 0))
+    out = newest.where(usable_order())
     for c in ORDER_TIMES:
         out = out.withColumn(c, parse_timestamp(c))
     out = (out.withColumn("status", normalize_text("status"))
