@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.textbuffers import mix, text_slices, with_fields
 
+#: Bytes of text per pass, each of which takes some hundred bytes in n-gram arrays.
+PASS_BYTES = 500_000
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
@@ -50,7 +52,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """(lang, bucket, n) over all `docs`; bucket -1 counts documents.  Null languages are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=PASS_BYTES):
             names, langs = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             part = np.zeros((len(names), BUCKETS + 1), np.int64)
             part[:, BUCKETS] = np.bincount(langs, minlength=len(names))
@@ -97,7 +99,7 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: tuple[list[st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=PASS_BYTES):
             total = np.tile(table[-1], (batch.num_rows, 1))
             letters = np.zeros(batch.num_rows, np.int64)
             for size, (rows, buckets) in zip(SIZES, ngrams(batch.column("text").to_pylist())):

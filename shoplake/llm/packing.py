@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,8 +82,10 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: Capacity = Capacity()
     """`pieces` (any columns, and `length` from 1 to the capacity) with sequence_id and offset.
 
     Sequences are numbered from 0; offsets in a sequence are gapless from 0.  Repeated rows are
-    separate pieces.  An empty input gives an empty result.
+    separate pieces.  An empty input gives an empty result.  Columns of these two names in
+    `pieces` are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +135,11 @@ def token_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, tokens:
         definition = spark.sparkContext.broadcast(fh.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(definition.value)
+        tool = encoder(definition.value)
         for batch in text_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.append(np.frombuffer(tool.encode(text or ""), np.uint32), np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % tokens + 1, len(ids) + 1, tokens)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -149,16 +150,6 @@ def token_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, tokens:
         run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def text_encoder(definition: str):
-    """text -> ids.  Where ids follow the merge order they serve as ranks of the faster encoder."""
-    tool = encoder(definition)
-    if not tool.by_rank:
-        return lambda text: np.frombuffer(tool.encode(text), np.uint32)
-    fast = tiktoken.Encoding("texts", pat_str=tool.PATTERN, mergeable_ranks=tool.ranks(), special_tokens=tool.special)
-    special = set(tool.special)
-    return lambda text: np.array(fast.encode(text, allowed_special=special, disallowed_special=()), np.uint32)
-
-
 def packed_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -26,7 +26,10 @@ def with_fields(schema: StructType, fields: str) -> StructType:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into row slices of about `limit` bytes of text, in order."""
+    """The batches cut into row slices of about `limit` bytes of text, in order.
+
+    After the last one, memory that Arrow holds in reserve is returned: the worker lives on.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -37,6 +40,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

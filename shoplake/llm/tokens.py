@@ -226,9 +226,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, column:
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Rows of `docs` with `ids`, the token ids of the whole text (array of int).
 
-    A null or empty text has an empty array.  Only the columns in `keep` are carried along;
-    repeated rows stay repeated.
+    A null or empty text has an empty array.  Only the columns in `keep` are carried along, an
+    older `ids` is replaced; repeated rows stay repeated.
     """
+    keep = tuple(c for c in keep if c != "ids")
     with open(vocabulary, encoding="utf-8") as fh:
         definition = spark.sparkContext.broadcast(fh.read())
 
@@ -247,7 +248,11 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, column:
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, vocabulary: str,
                keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Rows with `text`, decoded from `ids`; broken UTF-8 becomes U+FFFD, unknown ids nothing."""
+    """Rows with `text`, decoded from `ids`; broken UTF-8 becomes U+FFFD, unknown ids nothing.
+
+    Only the columns in `keep` are carried along, an older `text` is replaced.
+    """
+    keep = tuple(c for c in keep if c != "text")
     with open(vocabulary, encoding="utf-8") as fh:
         definition = spark.sparkContext.broadcast(fh.read())
 

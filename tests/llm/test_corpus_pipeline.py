@@ -18,3 +18,18 @@ def test_texts_stay_if_no_language_is_named(spark):
     docs = spark.createDataFrame([(1, "Some words.", None), (2, "été", None), (3, "12 + 3", None), (4, "", None), (5, None, None)],
                                  "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_short_words_count_as_words(spark):
+    passage = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    texts = [f"{i} " + " ".join(f"own{i}{k:05d}" for k in range(40)) + f" {passage} end{i}" for i in range(2)]
+    letters = " ".join("abcdefghijklmnopqrstuvwxyz"[i * i % 26] for i in range(60))
+    texts += [f"{t[:300]} {letters} {i}" for i, t in enumerate(texts)]
+    left = no_repeated_passages(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    assert len(left) == 4 and not any(letters in r["text"] for r in left)
+
+
+def test_columns_of_the_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some words.", "en", 7.5, "mine"), (2, "12", "en", 1.0, "x")],
+                                 "doc_id long, text string, lang string, score double, lang_pred string")
+    assert [tuple(r) for r in known_language(spark, docs, "").collect()] == [(1, "Some words.", "en", 7.5, "mine")]

@@ -98,3 +98,16 @@ def test_plan_respects_every_capacity_and_is_tight():
 def test_empty_table_packs_to_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack(spark, token_pieces(spark, empty, vocabulary_path())).count() == 0
+
+
+def test_long_blanks_are_packed_like_the_library_encodes_them(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    docs = spark.createDataFrame([(1, text, 5), (2, " \n" * 3000, 6)], "doc_id long, text string, offset int")
+    pieces = token_pieces(spark, docs, vocabulary_path())
+    placed = pack(spark, pieces.withColumn("offset", pieces["length"]).withColumn("sequence_id", pieces["length"])).collect()
+    library = Tokenizer.from_file(vocabulary_path())
+    for r in docs.collect():
+        mine = sorted((p for p in placed if p["doc_id"] == r["doc_id"]), key=lambda p: p["piece"])
+        ids = np.array([*library.encode(r["text"], add_special_tokens=False).ids, 2], "<u4")
+        assert [p["ids_crc32"] for p in mine] == [zlib.crc32(ids[p["start"]:p["start"] + p["length"]]) for p in mine]
+        assert sum(p["length"] for p in mine) == len(ids)
