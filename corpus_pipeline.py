@@ -17,7 +17,8 @@ from shoplake.llm.tokens import vocabulary_path
 from shoplake.session import new_folder
 
 #: Bytes by which a repeated passage is found; it is cut if it holds more than so many words.
-PASSAGE, WORDS = 200, 50
+#: Fifty-one words and the blanks between them have at least so many bytes.
+PASSAGE, WORDS = 100, 50
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +29,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = learn_languages(docs)
     if not model[0]:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = predict_languages(spark, docs, model)
-    return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
+    own = {name: f"{name} of the document" for name in ("lang_pred", "score")}
+    found = predict_languages(spark, docs.withColumnsRenamed(own), model)
+    found = found.where(found["lang_pred"] != UNKNOWN).drop(*own)
+    return found.withColumnsRenamed({new: name for name, new in own.items()}).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
