@@ -223,17 +223,17 @@ def session_events_job(spark, raw_dir):
 
 
 def daily_revenue_all_orders_job(spark, raw_dir, run_ts=None, lake=None):
-    """Write the revenue mart by order date and return it."""
+    """Write the revenue mart, one row per order date, and return it."""
     from shoplake.plans.lake import Lake
     path = Lake.of(spark, lake, "revenue_mart").path("marts", "daily_revenue")
-    return write_and_read(daily_revenue_all_orders(facts(spark, raw_dir), run_ts), path, partition_by="order_date")
+    return write_and_read(daily_revenue_all_orders(facts(spark, raw_dir), run_ts), path)
 
 
 def conversion_funnel_pct_job(spark, raw_dir, run_ts=None, lake=None):
-    """Write the funnel mart by session date and return it."""
+    """Write the funnel mart, one row per session date, and return it."""
     from shoplake.plans.lake import Lake
     path = Lake.of(spark, lake, "funnel_mart").path("marts", "conversion_funnel")
-    return write_and_read(conversion_funnel_pct(staged_sessions(spark, raw_dir), run_ts), path, partition_by="session_date")
+    return write_and_read(conversion_funnel_pct(staged_sessions(spark, raw_dir), run_ts), path)
 
 
 def user_activity_job(spark, raw_dir):

@@ -1,10 +1,9 @@
 """Whole-table data-quality checks.
 
 A suite is a list of checks on one or more tables.  Each yields one row
-(suite, check, column, rows, unexpected, success).  All NULL, set and range checks of
-a table are fused into a single aggregate pass; each uniqueness check adds one grouped
-count of its column, which Spark combines on the map side before shuffling.  A missing
-column fails its checks with unexpected NULL instead of raising.
+(suite, check, column, rows, unexpected, success).  All checks of a table run in one pass over
+it, which Spark combines on the map side before shuffling.  A missing column fails its checks
+with unexpected NULL instead of raising.
 """
 
 from __future__ import annotations
@@ -36,45 +35,46 @@ def in_set(c, values): return Check("in_set", c, tuple(values))
 def between(c, min=None, max=None): return Check("between", c, (), min, max)
 
 
-def _failing(check: Check) -> Column:
+def _fails(check: Check) -> Column:
+    """Whether a row breaks the check."""
     c = F.col(check.column)
     if check.kind == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if check.kind == "in_set":
-        return F.count_if(c.isNotNull() & ~c.isin(*check.values))
+        return c.isNotNull() & ~c.isin(*check.values)
     if check.kind == "between":
         bad = F.lit(False)
         if check.min is not None:
             bad = bad | (c < F.lit(check.min))
         if check.max is not None:
             bad = bad | (c > F.lit(check.max))
-        return F.count_if(c.isNotNull() & bad)
+        return c.isNotNull() & bad
     raise ValueError(check.kind)
 
 
-def _repeated_rows(df: DataFrame, column: str) -> Column:
-    """Rows whose non-NULL value occurs more than once, as a scalar subquery."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-
-
 def table_checks(suite: str, df: DataFrame, checks: Sequence[Check], label: str | None = None) -> DataFrame:
-    """Run the checks of one table; `label` prefixes column names (``table.column``)."""
+    """Run the checks of one table; `label` prefixes column names (``table.column``).
+
+    The table is read once, whatever the number of checks: its rows are grouped by the values
+    of the unique columns, and the counts of all other checks travel with those groups.
+    """
     present = set(df.columns)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, ch in enumerate(checks):
-        if ch.column not in present:
-            aggs.append(F.lit(None).cast("bigint").alias(f"c{i}"))
-        elif ch.kind == "column_exists":
-            aggs.append(F.lit(0).cast("bigint").alias(f"c{i}"))
-        elif ch.kind == "unique":
-            aggs.append(F.lit(None).cast("bigint").alias(f"c{i}"))
-        else:
-            aggs.append(_failing(ch).cast("bigint").alias(f"c{i}"))
-    stats = df.agg(*aggs)
+    unique_columns = list(dict.fromkeys(ch.column for ch in checks if ch.kind == "unique" and ch.column in present))
+    counted = {i: _fails(ch) for i, ch in enumerate(checks)
+               if ch.column in present and ch.kind not in ("column_exists", "unique")}
+    # Group 0 holds every row's counts; a further unique column adds a copy of its values only.
+    keys = [F.struct(F.lit(k).alias("key"), F.col(c).cast("string").alias("value")) for k, c in enumerate(unique_columns)]
+    keys = keys or [F.struct(F.lit(0).alias("key"), F.lit(None).cast("string").alias("value"))]
+    rows = df.select(F.explode(F.array(*keys)).alias("k"), *[f.cast("int").alias(f"c{i}") for i, f in counted.items()])
+    groups = rows.groupBy("k.key", "k.value").agg(F.count("*").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in counted])
+    of_key = lambda k, c: F.coalesce(F.sum(F.when(F.col("key") == k, F.col(c))), F.lit(0)).cast("bigint")
+    repeated = lambda k: F.coalesce(F.sum(F.when((F.col("key") == k) & F.col("value").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0))
+    found = []
     for i, ch in enumerate(checks):
-        if ch.kind == "unique" and ch.column in present:
-            stats = stats.withColumn(f"c{i}", _repeated_rows(df, ch.column).cast("bigint"))
+        value = (F.lit(None) if ch.column not in present else F.lit(0) if ch.kind == "column_exists"
+                 else repeated(unique_columns.index(ch.column)) if ch.kind == "unique" else of_key(0, f"c{i}"))
+        found.append(value.cast("bigint").alias(f"c{i}"))
+    stats = groups.agg(of_key(0, "n").alias("rows"), *found)
     rows = [F.struct(F.lit(suite).alias("suite"), F.lit(ch.kind).alias("check"),
                      F.lit(f"{label}.{ch.column}" if label else ch.column).alias("column"),
                      F.col("rows").alias("rows"), F.col(f"c{i}").alias("unexpected"))
@@ -266,8 +266,8 @@ def check_models_job(spark: SparkSession, raw_dir: str) -> DataFrame:
         "stage_orders": staged_orders(spark, raw_dir),
         "stage_users": staged_users(spark, raw_dir),
         "stage_products": staged_products(spark, raw_dir),
-        "daily_revenue_all_orders": marts.daily_revenue_all_orders_job(spark, raw_dir),
-        "conversion_funnel_pct": marts.conversion_funnel_pct_job(spark, raw_dir),
+        "daily_revenue_all_orders": marts.daily_revenue_all_orders(marts.facts(spark, raw_dir)),
+        "conversion_funnel_pct": marts.conversion_funnel_pct(marts.staged_sessions(spark, raw_dir)),
         "customer_dimension": marts.customer_dimension_job(spark, raw_dir),
         "product_dimension": marts.product_dimension_job(spark, raw_dir),
     })

@@ -1,10 +1,9 @@
 """Keyed upserts, insert-if-absent and incremental refresh of the daily marts.
 
 An incremental refresh reads the target's latest date once (a single value), then
-recomputes only the days from that date minus a lookback and writes them with a
-dynamic partition overwrite: each recomputed day replaces its partition, other days,
-and the NULL-date partition, stay as they were, and nothing is deleted.  The target is
-never read and overwritten by the same plan.  A missing or empty target gets a full
+recomputes only the days from that date minus a lookback and merges them in by date: each
+recomputed day replaces its row, other days, and the row without a date, stay as they were,
+and nothing is deleted.  The target is never read and overwritten by the same plan.  A missing or empty target gets a full
 build.  Late rows older than the lookback are missed by design; the replay below
 measures how many.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplake.session import new_folder
-from shoplake.sources.tables import scan_table, try_scan_table, write_and_read, write_table
+from shoplake.sources.tables import scan_table, try_scan_table, write_and_read
 
 LOOKBACK_DAYS = 3
 #: Cutoff of a target that holds rows without any date.
@@ -81,17 +80,28 @@ def latest_date(spark: SparkSession, path: str, date_col: str) -> tuple[bool, _d
     return row["n"] > 0, row["m"]
 
 
-def refresh_incrementally(spark: SparkSession, fresh: DataFrame, path: str, date_col: str,
-                          lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Merge the recomputed recent days of `fresh` into the table at `path` by date."""
+def refresh_cutoff(spark: SparkSession, path: str, date_col: str, lookback: int = LOOKBACK_DAYS) -> _dt.date | None:
+    """First day that a refresh of the mart at `path` recomputes; None for a full build."""
     has_rows, latest = latest_date(spark, path, date_col)
     if not has_rows:
-        write_table(fresh, path, mode="overwrite", partition_by=date_col)
-    else:
-        cutoff = latest - _dt.timedelta(days=lookback) if latest else NO_DATE_CUTOFF
-        recent = fresh.where(F.col(date_col) >= F.lit(cutoff))
-        write_table(recent, path, mode="overwrite", partition_by=date_col, dynamic=True)
-    return scan_table(spark, path).select(*fresh.columns)
+        return None
+    return latest - _dt.timedelta(days=lookback) if latest else NO_DATE_CUTOFF
+
+
+def refresh_incrementally(spark: SparkSession, fresh: DataFrame, path: str, date_col: str,
+                          lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Merge the recomputed recent days of `fresh` into the mart at `path` by date.
+
+    A mart has one row a day, so it is small and written whole, in one piece and complete
+    before it replaces the old one.
+    """
+    cutoff = refresh_cutoff(spark, path, date_col, lookback)
+    if cutoff is None:
+        return write_and_read(fresh, path)
+    recent = write_and_read(fresh.where(F.col(date_col) >= F.lit(cutoff)), new_folder(spark, "recent-days"))
+    stored = scan_table(spark, path).select(*fresh.columns)
+    merged = stored.join(recent.select(date_col), date_col, "left_anti").select(*fresh.columns).unionByName(recent)
+    return write_and_read(write_and_read(merged, new_folder(spark, "merged-mart")), path)
 
 
 # Incremental marts ----------------------------------------------------------------------
@@ -103,6 +113,11 @@ def refresh_daily_revenue(spark: SparkSession, order_feed: DataFrame, path: str,
     from shoplake.operators.marts import daily_revenue_all_orders, order_fulfillment
     from shoplake.operators.staging import stage_orders
     from shoplake.sources.raw import decode_orders
+    cutoff = refresh_cutoff(spark, path, "order_date", lookback)
+    if cutoff is not None:
+        # Only messages that may hold an order of the recomputed days are decoded.
+        created = F.regexp_extract_all("value", F.lit(r'"created_at"\s*:\s*"\s*(\d{4}-\d{2}-\d{2})'), F.lit(1))
+        order_feed = order_feed.where(F.exists(created, lambda day: day >= F.lit(str(cutoff))))
     fresh = daily_revenue_all_orders(order_fulfillment(stage_orders(decode_orders(order_feed))), run_ts)
     return refresh_incrementally(spark, fresh, path, "order_date", lookback)
 
