@@ -63,7 +63,7 @@ def usable_order() -> Column:
     return F.col("user_id").isNotNull() & (F.col("total_amt") > 0)
 
 
-def clean_clickstream(bronze: DataFrame) -> DataFrame:
+def clean_clickstream(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Silver clicks: the first delivery of each event id, with a parsed event time.
 
     The survivor of an event id is its lowest (partition, offset).  Events without id,
@@ -78,7 +78,7 @@ def clean_clickstream(bronze: DataFrame) -> DataFrame:
            .withColumn("os", F.trim("os"))
            .withColumn("user_id", F.col("user_id").cast("bigint"))
            .withColumn("date_partition", F.to_date("event_ts")))
-    return out.select(*SILVER_CLICK_COLUMNS)
+    return out.select(*SILVER_CLICK_COLUMNS, *(["raw_json"] if keep_raw else []))
 
 
 def newest_order_versions(bronze: DataFrame) -> DataFrame:
