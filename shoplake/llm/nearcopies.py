@@ -7,8 +7,8 @@ with exactly the probability of their weighted Jaccard similarity.
 
 Equal multisets collapse first.  Bands of the signature bring similar ones together; in every
 bucket they are compared with one leader, and only where a bucket still holds several groups are
-the members of different groups compared with each other.  There, the runs that a text shares with
-no other one bound its similarity to all of them, which rules out most pairs of a large group.
+the members of different groups compared with each other, in blocks of texts.  Texts that share too
+few of their runs with any other one are left out there.
 Every link is verified on the texts.
 """
 
@@ -174,6 +174,65 @@ def _own_weight(texts: DataFrame) -> DataFrame:
     return single.groupBy("bag").agg(F.sum("n").alias("own"))
 
 
+def _cell_links(cells: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of groups within each cell, from every group to the smallest one that alike texts lead to."""
+    def run(cell: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts, group = [unpack(t) for t in cell["packed"].to_pylist()], cell["group"].to_numpy()
+        offsets, n = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64), len(texts)
+        rows, runs, counts = multisets(*word_runs(np.frombuffer(b"".join(texts), np.uint8), offsets))
+        total = np.bincount(rows, counts, n)
+        # A run that occurs c times stands for c elements, so common elements are the overlap of two multisets.
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        _, element, held_by = np.unique(mix(np.repeat(runs, counts) ^ mix(copy.astype(np.uint64))), return_inverse=True, return_counts=True)
+        place = np.cumsum(held_by > 1) - 1
+        shared = np.flatnonzero(held_by[element] > 1)
+        shared = shared[np.argsort(element[shared], kind="stable")]
+        rows, columns = np.repeat(rows, counts)[shared], place[element[shared]]
+        both, width = np.zeros((n, n)), max(2**22 // n, 1)
+        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+            part = slice(*np.searchsorted(columns, [start, start + width]))
+            holds = np.zeros((n, min(width, int(columns[-1]) + 1 - start)), np.float32)
+            holds[rows[part], columns[part] - start] = 1
+            both += holds @ holds.T
+        joined = (both >= similarity * (total[:, None] + total - both)) | (group[:, None] == group)
+        into = group
+        while True:
+            nearer = np.where(joined, into, np.iinfo(np.int64).max).min(axis=1)
+            if (nearer == into).all():
+                break
+            into = nearer
+        links = np.unique(np.column_stack([group, into])[group != into], axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return cells.groupBy("band", "cell").applyInArrow(run, "a long, b long")
+
+
+def links_in_buckets(members: DataFrame, texts: DataFrame, similarity: float, most: int = 256) -> DataFrame:
+    """Links (a, b) of groups that share a bucket and hold texts at least `similarity` alike.
+
+    `members` has band, bag, group and weight, `texts` bag and packed.  The texts of a bucket are dealt over
+    blocks of about `most` texts, or fewer long ones, and pairs of blocks are compared as wholes.  Texts of the
+    bucket's largest group meet only blocks of other groups.  Buckets with equal members are compared once.
+    """
+    def blocks(n, weight):
+        return F.ceil(F.greatest(n / most, weight / (most * 1024)))
+
+    sizes = members.groupBy("band", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("bag")).alias("mark"))
+    main = F.max(F.struct("n", "weight", "group"))
+    buckets = sizes.groupBy("band").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.bit_xor("mark").alias("mark"))
+    buckets = buckets.where("n > main.n").dropDuplicates(["n", "weight", "mark"]).select(
+        "band", F.col("main.group").alias("main"), blocks(F.col("n") - F.col("main.n"), F.col("weight") - F.col("main.weight")).alias("others"),
+        blocks(F.col("main.n"), F.col("main.weight")).alias("own"))
+    deal = lambda n: F.pmod(F.xxhash64("bag"), n)
+    block = F.when(F.col("group") == F.col("main"), F.col("others") + deal(F.col("own"))).otherwise(deal(F.col("others")))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") + F.col("own") - 1),
+                        lambda k: F.struct(F.least("block", k).alias("low"), F.greatest("block", k).alias("high")))
+    dealt = members.join(buckets, "band").withColumn("block", block).select(
+        "band", "bag", "group", F.filter(cells, lambda c: (c["low"] < c["high"]) & (c["low"] < F.col("others"))).alias("cells"))
+    return _cell_links(dealt.join(texts, "bag").select("band", F.explode("cells").alias("cell"), "group", "packed"), similarity).distinct()
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every end of the links (a, b); group is the smallest node it reaches.
 
@@ -255,18 +314,10 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     groups = merged(groups, verified(left.join(right, "band").where("group_a != group_b")))
 
     members = still_open(groups).checkpoint()
-    # What two texts share is at most what either shares with any text; each pair is met in its first common bucket.
-    open_texts = members.groupBy("bag").agg(F.sort_array(F.collect_set("band")).alias("met"))
-    own = _own_weight(texts.join(open_texts.select("bag"), "bag"))
-    bound = open_texts.join(own, "bag", "left").select("bag", "met", F.coalesce("own", F.lit(0)).alias("own"))
-    members = members.join(bound, "bag").where(F.col("own") <= (1 - similarity) * F.col("weight") + 1e-6)
-    side = lambda name: members.select("band", F.col("group").alias(f"group_{name}"), F.col("met").alias(f"met_{name}"),
-                                       (F.col("weight") - F.col("own")).alias(f"common_{name}"), *end(name))
-    common = F.least("common_a", "common_b")
-    pairs = side("a").join(side("b"), "band").where("group_a < group_b").where(
-        common >= similarity * (F.col("weight_a") + F.col("weight_b") - common) - 1e-6).where(
-        F.array_min(F.array_intersect("met_a", "met_b")) == F.col("band"))
-    groups = merged(groups, verified(pairs))
+    # What a text shares with any other is at most its weight without the runs that are its own.
+    own = _own_weight(texts.join(members.select("bag").distinct(), "bag"))
+    members = members.join(own, "bag", "left").where(F.coalesce("own", F.lit(0)) <= (1 - similarity) * F.col("weight") + 1e-6)
+    groups = merged(groups, links_in_buckets(members.select("band", "bag", "group", "weight"), texts, similarity))
     return sketches.select("_key", "bag").join(groups, "bag", "left").select("_key", F.coalesce("group", "bag").alias("class_id"))
 
 

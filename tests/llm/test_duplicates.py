@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import zstandard
 from pyspark.sql import functions as F
 
-from shoplake.llm.nearcopies import connected_groups, near_copy_classes, signatures, without_near_copies
+from shoplake.llm.nearcopies import connected_groups, links_in_buckets, near_copy_classes, signatures, without_near_copies
 from shoplake.llm.repeats import deep_shallow_sort, remove_repeats, without_repeats
 
 
@@ -57,6 +58,28 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - want) < 0.04
 
 
+def test_large_buckets_are_compared_in_blocks(spark):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(40)}" for _ in range(150)]
+    texts = [edited(rng, base, rng.randint(1, 6)) for _ in range(70)] + ["again " * n for n in (40, 44, 60)]
+    group = [0 if i < 30 else i for i in range(len(texts))]
+    pack = zstandard.ZstdCompressor().compress
+    packed = spark.createDataFrame([(i, pack(t.encode())) for i, t in enumerate(texts)], "bag long, packed binary")
+    members = spark.createDataFrame([(band, i, g, sum(bag(texts[i]).values())) for band in (1, 2) for i, g in enumerate(group)],
+                                    "band long, bag long, group long, weight long")
+    want = list(group)
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and alike(bag(texts[i]), bag(texts[j])):
+                want = [min(want[i], want[j]) if g in (want[i], want[j]) else g for g in want]
+    assert 5 < len(set(want)) < 40
+    for most in (256, 8):
+        found = {r["node"]: r["group"] for r in connected_groups(links_in_buckets(members, packed, 0.8, most)).collect()}
+        assert [found.get(g, g) for g in group] == want
+    assert links_in_buckets(members.where("group = 0"), packed, 0.8).count() == 0
+
+
 def test_long_chains_become_one_group(spark):
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
